@@ -59,7 +59,7 @@ def compact_stamp_ts(stamp: Column | str) -> Column:
 def compact_stamp_date(stamp: Column | str) -> Column:
     """The date part (``stamp div 1000000`` read as yyyyMMdd); null if invalid."""
     day = F.floor(_col(stamp).cast("long") / F.lit(1000000))
-    return F.try_to_date(day.cast("string"), F.lit("yyyyMMdd"))
+    return F.try_to_date(day.cast("string"), "yyyyMMdd")
 
 
 def compact_stamp_hms(stamp: Column | str) -> Column:
