@@ -28,15 +28,19 @@ WINDOW_START, WINDOW_END = 93000, 103000
 
 
 def passage_table(raw: DataFrame) -> DataFrame:
-    """Typed passages with English names; a workbook row loaded twice appears once.
+    """Typed passages with English names; a workbook row loaded twice appears once."""
+    return typed_passages(raw.dropDuplicates(["src_file", "src_row"]))
+
+
+def typed_passages(raw: DataFrame) -> DataFrame:
+    """Typed passages with English names, row for row.
 
     Detection stamps are split into now_date and now_hms (null when the stamp is
     not a valid date) and kept whole as ``detected``; the registration text is
     parsed to reg_ts. Ids and travel times are kept as supplied.
     """
-    one = raw.dropDuplicates(["src_file", "src_row"])
     now_date = compact_stamp_date("now_colct_ymdhms")
-    return one.select(
+    return raw.select(
         "src_file", "src_row", parse_strict_ts("reg_ymdhms").alias("reg_ts"),
         "obe_id", "before_rse_id", "rse_id",
         F.col("before_colct_ymdhms").cast("long").alias("before_colct"),
