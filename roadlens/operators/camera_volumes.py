@@ -113,11 +113,14 @@ def slot_vectors(imputed: DataFrame, legacy_total: bool = False) -> DataFrame:
     """
     counted = F.when(F.col("last_left"), F.lit(0.0)).otherwise(F.col("filled")) \
         if legacy_total else F.col("filled")
-    per_slot = (imputed.groupBy(*SLOT_KEYS)
-                .agg(F.sum(counted).alias("total_trf"),
-                     F.array_sort(F.collect_list(F.struct(
-                         "movement_index", "cctv_id", "movement", "filled"))).alias("moves"))
-                .where(F.col("total_trf") > 0))
+    moves = (imputed.groupBy(*SLOT_KEYS)
+             .agg(F.array_sort(F.collect_list(F.struct(
+                 "movement_index", "cctv_id", "movement", "filled",
+                 counted.alias("counted")))).alias("moves")))
+    # Summed left to right in camera order, so equal slots get bit-equal totals
+    # whatever order the rows arrived in.
+    total = F.aggregate("moves", F.lit(0.0), lambda acc, m: acc + m["counted"])
+    per_slot = moves.withColumn("total_trf", total).where(F.col("total_trf") > 0)
     shares = F.transform("moves", lambda m: F.struct(
         m["cctv_id"].alias("cctv_id"), m["movement"].alias("movement"),
         m["filled"].alias("filled"),
@@ -127,8 +130,12 @@ def slot_vectors(imputed: DataFrame, legacy_total: bool = False) -> DataFrame:
     scaled = F.when(hi > lo, (F.col("total_trf") - lo) / (hi - lo)).otherwise(F.lit(0.0))
     out = per_slot.select(*SLOT_KEYS, "total_trf", shares.alias("movements"),
                           scaled.alias("scaled"))
-    return out.withColumn("features", F.concat(
+    return (out.withColumn("features", F.concat(
         F.transform("movements", lambda m: m["share"]), F.array(F.col("scaled"))))
+        # Flat copies of the movements, so grouped fits can carry them through.
+        .withColumn("cams", F.transform("movements", lambda m: m["cctv_id"]))
+        .withColumn("kinds", F.transform("movements", lambda m: m["movement"]))
+        .withColumn("fills", F.transform("movements", lambda m: m["filled"])))
 
 
 def movement_shares(vectors: DataFrame) -> DataFrame:

@@ -90,8 +90,10 @@ def group_slots(profile: DataFrame) -> DataFrame:
     Day types are not weighted by how many days they have.
     """
     per_slot = profile.groupBy("sa", "day_type", "hour").agg(
-        F.sum("mean_trf").alias("slot_total"),
         F.array_sort(F.collect_list(F.struct("crsrd_id", "dir", "mean_trf"))).alias("moves"))
+    # Summed in movement order, so equal slots get bit-equal totals.
+    per_slot = per_slot.withColumn("slot_total", F.aggregate(
+        "moves", F.lit(0.0), lambda acc, m: acc + m["mean_trf"]))
     group_total = F.sum("slot_total").over(Window.partitionBy("sa"))
     share = safe_share("slot_total", group_total)
     with_share = per_slot.withColumn("total_share", share)

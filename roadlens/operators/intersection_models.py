@@ -20,7 +20,9 @@ GROUP = ["crsrd_id", "day_type"]
 SLOT_ORDER = ["date", "hour", "minute"]
 
 LABEL_SCHEMA = ("crsrd_id long, day_type int, date date, hour int, minute int, "
-                "label int, wcss double")
+                "label int, wcss double, total_trf double, cams array<string>, "
+                "kinds array<string>, fills array<double>")
+CARRIED = ["total_trf", "cams", "kinds", "fills"]
 
 
 def _matrix(pdf: pd.DataFrame, column: str = "features") -> np.ndarray:
@@ -31,6 +33,8 @@ def kmeans_labels(vectors: DataFrame, k: int = 4, seed: int = 10) -> DataFrame:
     """K-means label of every kept dated slot, one model per intersection and day type.
 
     Labels are numbered 0.. by ascending mean total_trf, ties by earliest slot.
+    The slot total and filled movements ride along, so plan profiles need no
+    join back to the vectors.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -39,9 +43,10 @@ def kmeans_labels(vectors: DataFrame, k: int = 4, seed: int = 10) -> DataFrame:
         pdf = pdf.sort_values(SLOT_ORDER, kind="stable").reset_index(drop=True)
         labels, wcss = kernels.kmeans(_matrix(pdf), k, seed=seed)
         labels = kernels.order_clusters(labels, pdf["total_trf"].to_numpy())
-        return pdf[GROUP + SLOT_ORDER].assign(label=labels.astype("int32"), wcss=wcss)
+        out = pdf[GROUP + SLOT_ORDER].assign(label=labels.astype("int32"), wcss=wcss)
+        return pd.concat([out, pdf[CARRIED]], axis=1)
 
-    cols = vectors.select(*GROUP, *SLOT_ORDER, "total_trf", "features")
+    cols = vectors.select(*GROUP, *SLOT_ORDER, "features", *CARRIED)
     return cols.groupBy(*GROUP).applyInPandas(fit, LABEL_SCHEMA)
 
 
@@ -81,10 +86,10 @@ def plan_profile(labelled_vectors: DataFrame) -> DataFrame:
     decimals.
     """
     moves = labelled_vectors.select(*GROUP, F.col("label").alias("tod"), "total_trf",
-                                    F.explode("movements").alias("m"))
-    return (moves.groupBy(*GROUP, "tod", F.col("m.cctv_id").alias("cctv_id"),
-                          F.col("m.movement").alias("movement"))
-            .agg(F.avg("m.filled").alias("mean_volume"), F.avg("total_trf").alias("total_trf"))
+                                    F.explode(F.arrays_zip("cams", "kinds", "fills")).alias("m"))
+    return (moves.groupBy(*GROUP, "tod", F.col("m.cams").alias("cctv_id"),
+                          F.col("m.kinds").alias("movement"))
+            .agg(F.avg("m.fills").alias("mean_volume"), F.avg("total_trf").alias("total_trf"))
             .select(*GROUP, "tod", "cctv_id", "movement",
                     round_half_even(safe_share("mean_volume", "total_trf"), 2).alias("rate"),
                     "total_trf"))

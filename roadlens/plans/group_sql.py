@@ -39,7 +39,9 @@ profile AS (
                    AND x.hour = g.hour
 ),
 slots AS (
-  SELECT sa, day_type, hour, sum(mean_trf) AS slot_total FROM profile GROUP BY ALL
+  SELECT sa, day_type, hour,
+         list_reduce(list(mean_trf ORDER BY crsrd_id, dir), lambda a, b: a + b) AS slot_total
+  FROM profile GROUP BY ALL
 ),
 shares AS (
   SELECT *, coalesce(slot_total / nullif(sum(slot_total) OVER (PARTITION BY sa), 0), 0.0) AS total_share

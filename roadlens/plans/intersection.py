@@ -21,8 +21,6 @@ from roadlens.operators import camera_volumes as cv
 from roadlens.operators import intersection_models as im
 from roadlens.sources.tables import read_table
 
-KEYS = ["crsrd_id", "day_type", "date", "hour", "minute"]
-
 
 # ---------------------------------------------------------------- pipeline
 
@@ -55,8 +53,7 @@ def intersection_plans(log: DataFrame, master: DataFrame, k: int = 4,
     if k < 2:
         raise ValueError("the number of plans k must be at least 2")
     vectors = intersection_vectors(log, master, legacy_total)
-    labels = im.kmeans_labels(vectors, k, seed).drop("wcss")
-    labelled = vectors.join(labels, KEYS)
+    labelled = im.kmeans_labels(vectors, k, seed)
     plan = im.modal_plan(labelled).select("crsrd_id", "day_type", "hour", "minute", "tod")
     return plan, im.plan_profile(labelled)
 

@@ -47,8 +47,10 @@ imputed AS (
   FROM aligned
 ),
 totals AS (
-  SELECT crsrd_id, date, day_type, hour, minute, sum(filled) AS total_trf
-  FROM imputed GROUP BY ALL HAVING sum(filled) > 0
+  SELECT crsrd_id, date, day_type, hour, minute,
+         list_reduce(list(filled ORDER BY cctv_id, mv_pos), lambda a, b: a + b) AS total_trf
+  FROM imputed GROUP BY ALL
+  HAVING list_reduce(list(filled ORDER BY cctv_id, mv_pos), lambda a, b: a + b) > 0
 ),
 scaled AS (
   SELECT *, CASE WHEN max(total_trf) OVER g > min(total_trf) OVER g
@@ -97,8 +99,11 @@ INTERSECTION_SLOT_TOTALS = _CAMERA_SLOTS + "SELECT * FROM totals"
 # Total that leaves out the LEFT movement of each intersection's greatest camera id.
 INTERSECTION_SLOT_TOTALS_LEGACY = _CAMERA_SLOTS + """
 SELECT crsrd_id, date, day_type, hour, minute,
-       sum(CASE WHEN last_left THEN 0.0 ELSE filled END) AS total_trf
-FROM imputed GROUP BY ALL HAVING sum(CASE WHEN last_left THEN 0.0 ELSE filled END) > 0
+       list_reduce(list(CASE WHEN last_left THEN 0.0 ELSE filled END ORDER BY cctv_id, mv_pos),
+                   lambda a, b: a + b) AS total_trf
+FROM imputed GROUP BY ALL
+HAVING list_reduce(list(CASE WHEN last_left THEN 0.0 ELSE filled END ORDER BY cctv_id, mv_pos),
+                   lambda a, b: a + b) > 0
 """
 
 MOVEMENT_SHARES = _CAMERA_SLOTS + """
