@@ -20,9 +20,9 @@ GROUP = ["crsrd_id", "day_type"]
 SLOT_ORDER = ["date", "hour", "minute"]
 
 LABEL_SCHEMA = ("crsrd_id long, day_type int, date date, hour int, minute int, "
-                "label int, wcss double, total_trf double, cams array<string>, "
-                "kinds array<string>, fills array<double>")
-CARRIED = ["total_trf", "cams", "kinds", "fills"]
+                "label int, wcss double, total_trf double, features array<double>, "
+                "cams array<string>, kinds array<string>, fills array<double>")
+CARRIED = ["total_trf", "features", "cams", "kinds", "fills"]
 
 
 def _matrix(pdf: pd.DataFrame, column: str = "features") -> np.ndarray:
@@ -33,8 +33,8 @@ def kmeans_labels(vectors: DataFrame, k: int = 4, seed: int = 10) -> DataFrame:
     """K-means label of every kept dated slot, one model per intersection and day type.
 
     Labels are numbered 0.. by ascending mean total_trf, ties by earliest slot.
-    The slot total and filled movements ride along, so plan profiles need no
-    join back to the vectors.
+    The slot total, vector and filled movements ride along, so profiles and
+    silhouettes need no join back to the vectors.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -46,7 +46,7 @@ def kmeans_labels(vectors: DataFrame, k: int = 4, seed: int = 10) -> DataFrame:
         out = pdf[GROUP + SLOT_ORDER].assign(label=labels.astype("int32"), wcss=wcss)
         return pd.concat([out, pdf[CARRIED]], axis=1)
 
-    cols = vectors.select(*GROUP, *SLOT_ORDER, "features", *CARRIED)
+    cols = vectors.select(*GROUP, *SLOT_ORDER, *CARRIED)
     return cols.groupBy(*GROUP).applyInPandas(fit, LABEL_SCHEMA)
 
 

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.functions.numeric import silhouette_band
 from roadlens.operators import camera_volumes as cv
 from roadlens.operators import intersection_models as im
 from roadlens.sources.tables import read_table
@@ -193,3 +194,13 @@ def intersection_tod_profile(spark: SparkSession, base_dir: str, k: int = 4,
 def tod_profile_wide(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     """The k-means plan profile in the wide export layout."""
     return im.profile_wide(intersection_tod_profile(spark, base_dir, k))
+
+
+def intersection_plan_quality(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """How clearly each intersection and day type's k-means plans separate.
+
+    The silhouette of the k-means labelling (plain Euclidean distance on the slot
+    vectors), graded strong / reasonable / weak / none by the silhouette bands.
+    """
+    labelled = im.kmeans_labels(_vectors(spark, base_dir), k)
+    return im.silhouette_by_group(labelled).withColumn("band", silhouette_band("score"))

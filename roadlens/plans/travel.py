@@ -23,9 +23,24 @@ from roadlens.sources.tables import read_table
 
 
 def load_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed passage table, one row per workbook row."""
     return ps.passage_table(read_table(spark, base_dir, "rse_passages"))
 
 
+def load_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed passages row for row, copies of a workbook row included.
+
+    Copies are identical, so any row-wise filter keeps all copies or none:
+    filtering these rows and de-duplicating afterwards gives the same result as
+    filtering the de-duplicated table, while shuffling only the rows that pass.
+    """
+    return ps.typed_passages(read_table(spark, base_dir, "rse_passages"))
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    return rows.dropDuplicates(["src_file", "src_row"])
+
+
 def load_sections(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "rse_sections")
 
@@ -41,10 +56,12 @@ def travel_time_report(passages: DataFrame, sections: DataFrame,
     ``sections``: per date x section statistics, ordered by date then section;
     ``boxes``: box-plot numbers; ``outliers``: passages beyond the whiskers.
     ``dates=None`` covers every date from the first to the last valid detection.
+    ``passages`` may hold copies of a workbook row (as from :func:`load_rows`);
+    they are removed after filtering.
     """
     if dates is None:
         dates = ps.observed_dates(passages)
-    filtered = ps.filter_passages(passages, sections, dates, start, end, spots, code)
+    filtered = _once(ps.filter_passages(passages, sections, dates, start, end, spots, code))
     first = ps.first_passages(ps.label_sections(filtered, sections))
     boxes = ps.box_stats(first)
     return {
@@ -69,8 +86,8 @@ def passage_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _filtered(spark: SparkSession, base_dir: str, **window) -> DataFrame:
-    passages = load_passages(spark, base_dir)
-    return ps.filter_passages(passages, load_sections(spark, base_dir), **window)
+    rows = load_rows(spark, base_dir)
+    return _once(ps.filter_passages(rows, load_sections(spark, base_dir), **window))
 
 
 def filtered_passages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,15 +117,15 @@ def first_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_passage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages and vehicles per date after the filters, before section matching."""
-    passages = load_passages(spark, base_dir)
-    dates = ps.observed_dates(passages)
-    filtered = ps.filter_passages(passages, load_sections(spark, base_dir), dates)
+    rows = load_rows(spark, base_dir)
+    dates = ps.observed_dates(rows)
+    filtered = _once(ps.filter_passages(rows, load_sections(spark, base_dir), dates))
     return ps.daily_counts(filtered, dates)
 
 
 def section_travel_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per date and watched section: vehicles, passages, sum, mean, median travel time."""
-    report = travel_time_report(load_passages(spark, base_dir), load_sections(spark, base_dir))
+    report = travel_time_report(load_rows(spark, base_dir), load_sections(spark, base_dir))
     return report["sections"]
 
 
@@ -162,30 +179,32 @@ def passage_error_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_passages(spark: SparkSession, base_dir: str, threshold_s: int = 3600) -> DataFrame:
     """Detections registered more than ``threshold_s`` seconds after they happened."""
-    p = load_passages(spark, base_dir)
+    p = load_rows(spark, base_dir)
     delay = F.timestamp_diff("SECOND", F.col("detected"), F.col("reg_ts"))
-    return (p.where(F.col("detected").isNotNull() & F.col("reg_ts").isNotNull())
+    late = (p.where(F.col("detected").isNotNull() & F.col("reg_ts").isNotNull())
             .withColumn("delay_s", delay.cast("long"))
-            .where(F.col("delay_s") > threshold_s)
-            .select("src_file", "src_row", "rse_id", "detected", "delay_s"))
+            .where(F.col("delay_s") > threshold_s))
+    return _once(late).select("src_file", "src_row", "rse_id", "detected", "delay_s")
 
 
 def passage_stamp_check(spark: SparkSession, base_dir: str, tolerance_s: float = 1.0) -> DataFrame:
     """Passages whose supplied travel time disagrees with their two detection stamps."""
-    p = load_passages(spark, base_dir)
+    p = load_rows(spark, base_dir)
     gap = F.timestamp_diff("SECOND", F.col("before_detected"), F.col("detected")).cast("long")
-    return (p.where(F.col("before_detected").isNotNull() & F.col("detected").isNotNull()
-                    & F.col("trvl_tm").isNotNull())
-            .withColumn("gap_s", gap)
-            .where(F.abs(F.col("trvl_tm") - F.col("gap_s")) > tolerance_s)
-            .select("src_file", "src_row", "obe_id", "trvl_tm", "gap_s"))
+    off = (p.where(F.col("before_detected").isNotNull() & F.col("detected").isNotNull()
+                   & F.col("trvl_tm").isNotNull())
+           .withColumn("gap_s", gap)
+           .where(F.abs(F.col("trvl_tm") - F.col("gap_s")) > tolerance_s))
+    return _once(off).select("src_file", "src_row", "obe_id", "trvl_tm", "gap_s")
 
 
 def _all_day_sections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Section passages over the whole day, no per-vehicle reduction, with travel time."""
-    filtered = _filtered(spark, base_dir, start=None, end=None)
-    labelled = ps.label_sections(filtered, load_sections(spark, base_dir))
-    return labelled.where(F.col("trvl_tm").isNotNull())
+    rows = ps.filter_passages(load_rows(spark, base_dir), load_sections(spark, base_dir),
+                              start=None, end=None)
+    labelled = ps.label_sections(rows.where(F.col("trvl_tm").isNotNull()),
+                                 load_sections(spark, base_dir))
+    return _once(labelled)
 
 
 def approx_section_quartiles(spark: SparkSession, base_dir: str,
@@ -209,3 +228,21 @@ def approx_section_hourly_percentiles(spark: SparkSession, base_dir: str,
             .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("sect_nm", "hour", "n", F.col("q")[0].alias("p50"),
                     F.col("q")[1].alias("p85"), F.col("q")[2].alias("p95")))
+
+
+def section_speeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Speed over each watched section per date, from first passages over the whole day.
+
+    speed = section length / travel time (km/h), for first passages with a
+    positive travel time; reports n, the exact median and the mean speed, and
+    the median travel time. The section length comes from the section table.
+    """
+    sections = load_sections(spark, base_dir)
+    rows = _filtered(spark, base_dir, start=None, end=None)
+    first = ps.first_passages(ps.label_sections(rows, sections))
+    lengths = sections.select("sect_nm", "length_m")
+    timed = (first.where(F.col("trvl_tm") > 0).join(F.broadcast(lengths), "sect_nm")
+             .withColumn("speed_kmh", F.col("length_m") / F.col("trvl_tm") * 3.6))
+    return timed.groupBy(F.col("now_date").alias("date"), "sect_nm", "length_m").agg(
+        F.count(F.lit(1)).alias("n"), F.median("speed_kmh").alias("median_kmh"),
+        F.avg("speed_kmh").alias("mean_kmh"), F.median("trvl_tm").alias("median_tt"))

@@ -145,3 +145,16 @@ FROM ptab
 WHERE before_detected IS NOT NULL AND detected IS NOT NULL AND trvl_tm IS NOT NULL
   AND abs(trvl_tm - date_diff('second', before_detected, detected)) > 1
 """
+
+SECTION_SPEEDS = _PASSAGES + """
+, day_first AS (
+  SELECT a.*, s.sect_nm, s.length_m
+  FROM area a JOIN rse_sections s ON a.before_rse_id || '-' || a.rse_id = s.sect_nm
+  QUALIFY row_number() OVER (PARTITION BY a.now_date, a.obe_id, s.sect_nm
+                             ORDER BY a.src_file, a.src_row) = 1
+)
+SELECT now_date AS date, sect_nm, length_m, count(*) AS n,
+       quantile_cont(length_m / trvl_tm * 3.6, 0.5) AS median_kmh,
+       avg(length_m / trvl_tm * 3.6) AS mean_kmh, quantile_cont(trvl_tm, 0.5) AS median_tt
+FROM day_first WHERE trvl_tm > 0 GROUP BY ALL
+"""

@@ -159,3 +159,12 @@ def test_approx_silhouette_is_exact_in_small_groups(spark):
     m = exact.merge(est, on=["crsrd_id", "day_type", "n", "labels"])
     assert len(m) == len(exact)
     assert ((m.score - m.score_est).abs() < 0.02).all()
+
+
+def test_intersection_plan_quality_bands(spark):
+    q = intersection.intersection_plan_quality(spark, data_dir("sf0.01")).toPandas()
+    assert len(q) > 0 and q.score.between(-1, 1).all()
+    for r in q.itertuples():
+        want = ("strong" if r.score > 0.7 else "reasonable" if r.score > 0.5
+                else "weak" if r.score > 0.25 else "none")
+        assert r.band == want

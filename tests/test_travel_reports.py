@@ -24,6 +24,7 @@ CASES = [
     (X.passage_error_codes, Q.PASSAGE_ERROR_CODES, ["date", "error_cd"]),
     (X.late_passages, Q.LATE_PASSAGES, FILE_ROW),
     (X.passage_stamp_check, Q.PASSAGE_STAMP_CHECK, FILE_ROW),
+    (X.section_speeds, Q.SECTION_SPEEDS, ["date", "sect_nm"]),
 ]
 
 
