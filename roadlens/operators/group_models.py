@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from roadlens.operators import kernels
 
@@ -76,7 +77,6 @@ def cluster_labels(scores: DataFrame, method: str, k: int = 4) -> DataFrame:
 
 def ranked_labels(scores: DataFrame, n_labels: int = 4) -> DataFrame:
     """Deterministic stand-in labels: quantile bands of slot_total (ties by day type, hour)."""
-    from pyspark.sql import Window, functions as F
     w = Window.partitionBy("sa").orderBy("slot_total", *SLOT)
     n = F.count(F.lit(1)).over(Window.partitionBy("sa"))
     return scores.withColumn(
@@ -97,12 +97,13 @@ def silhouette_by_group(labelled: DataFrame) -> DataFrame:
 
 def _candidates(x: np.ndarray, max_tod: int, methods) -> list[tuple[str, int, np.ndarray, float]]:
     distinct = len(np.unique(x, axis=0)) if len(x) else 0
+    ks = [k for k in range(3, max_tod) if k <= distinct]
+    # One Ward merge sequence serves every cut.
+    ward_cuts = kernels.ward_levels(x, ks) if "ward" in methods and ks else {}
     out = []
-    for k in range(3, max_tod):
-        if k > distinct:
-            break
+    for k in ks:
         for method in methods:
-            labels, _ = _fit(method, x, k)
+            labels = ward_cuts[k] if method == "ward" else _fit(method, x, k)[0]
             out.append((method, k, labels, kernels.silhouette(x, labels)))
     return out
 
@@ -127,6 +128,36 @@ def sweep(scores: DataFrame, max_tod: int = 10, methods=METHODS) -> DataFrame:
             .applyInPandas(run, "sa long, method string, k int, score double"))
 
 
+def plan_groups(slots: DataFrame, max_tod: int = 10, variance: float = 0.9,
+                methods=METHODS) -> DataFrame:
+    """PCA, candidate sweep and choice in one grouped fit per group (from slot vectors)."""
+    if max_tod < 4:
+        raise ValueError("max_tod must be at least 4, so that k = 3 is a candidate")
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = _sorted(pdf)
+        scores, _ = kernels.pca(_matrix(pdf, "features"), variance)
+        return _choose(pdf, scores, max_tod, methods)
+
+    return (slots.select("sa", *SLOT, "slot_total", "features").groupBy("sa")
+            .applyInPandas(run, PLAN_SCHEMA))
+
+
+PLAN_SCHEMA = ("sa long, day_type int, hour int, tod_plan int, method string, k int, "
+               "score double")
+
+
+def _choose(pdf: pd.DataFrame, x: np.ndarray, max_tod: int, methods) -> pd.DataFrame:
+    best = _winner(_candidates(x, max_tod, methods))
+    if best is None:
+        method, k, labels, score = methods[0], 1, np.zeros(len(pdf), dtype=int), None
+    else:
+        method, k, labels, score = best
+    labels = kernels.order_clusters(labels, pdf["slot_total"].to_numpy())
+    return pdf[["sa", *SLOT]].assign(tod_plan=labels.astype("int32"), method=method,
+                                     k=k, score=score)
+
+
 def auto_plan(scores: DataFrame, max_tod: int = 10, methods=METHODS) -> DataFrame:
     """Label each group's slots with the best-scoring candidate clustering.
 
@@ -138,15 +169,7 @@ def auto_plan(scores: DataFrame, max_tod: int = 10, methods=METHODS) -> DataFram
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = _sorted(pdf)
-        best = _winner(_candidates(_matrix(pdf, "scores"), max_tod, methods))
-        if best is None:
-            method, k, labels, score = methods[0], 1, np.zeros(len(pdf), dtype=int), None
-        else:
-            method, k, labels, score = best
-        labels = kernels.order_clusters(labels, pdf["slot_total"].to_numpy())
-        return pdf[["sa", *SLOT]].assign(tod_plan=labels.astype("int32"), method=method,
-                                         k=k, score=score)
+        return _choose(pdf, _matrix(pdf, "scores"), max_tod, methods)
 
     return (scores.select("sa", *SLOT, "slot_total", "scores").groupBy("sa")
-            .applyInPandas(run, "sa long, day_type int, hour int, tod_plan int, "
-                                "method string, k int, score double"))
+            .applyInPandas(run, PLAN_SCHEMA))

@@ -63,7 +63,7 @@ def _lloyd(u, w, centers, max_iter):
         for c in range(k):
             if not np.any(new == c):
                 cost = d2[np.arange(len(u)), new]
-                movable = np.array([np.sum(new == new[i]) > 1 for i in range(len(u))])
+                movable = np.bincount(new, minlength=k)[new] > 1
                 cost = np.where(movable, cost, -1.0)
                 new[int(np.argmax(cost))] = c
         if labels is not None and np.array_equal(new, labels):
@@ -81,15 +81,24 @@ def ward(x: np.ndarray, k: int) -> np.ndarray:
     Repeatedly merges the pair of clusters A, B with the least
     nA * nB / (nA + nB) * |mean A - mean B|^2; exact ties go to the first pair.
     """
+    if x.shape[0] == 0:
+        return np.arange(0)
+    k = max(1, min(k, x.shape[0]))
+    return ward_levels(x, [k])[k]
+
+
+def ward_levels(x: np.ndarray, ks) -> dict[int, np.ndarray]:
+    """Ward labels at each cut in ``ks`` (each between 1 and the row count), one merge run."""
     n = x.shape[0]
     labels = np.arange(n)
-    if n == 0:
-        return labels
-    k = max(1, min(k, n))
+    wanted = set(ks)
+    cuts = {}
+    if n in wanted:
+        cuts[n] = labels.copy()
     means = x.astype(float).copy()
     sizes = np.ones(n)
     alive = np.ones(n, dtype=bool)
-    for _ in range(n - k):
+    for step in range(n - max(1, min(wanted))):
         idx = np.flatnonzero(alive)
         m, s = means[idx], sizes[idx]
         d2 = ((m[:, None, :] - m[None, :, :]) ** 2).sum(axis=2)
@@ -101,7 +110,9 @@ def ward(x: np.ndarray, k: int) -> np.ndarray:
         sizes[a] += sizes[b]
         alive[b] = False
         labels[labels == b] = a
-    return np.unique(labels, return_inverse=True)[1].reshape(-1)
+        if n - step - 1 in wanted:
+            cuts[n - step - 1] = np.unique(labels, return_inverse=True)[1].reshape(-1)
+    return cuts
 
 
 def pca(x: np.ndarray, variance: float = 0.9) -> tuple[np.ndarray, np.ndarray]:

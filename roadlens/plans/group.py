@@ -41,8 +41,7 @@ def group_plans(counts: DataFrame, membership: DataFrame, max_tod: int = 10,
     """(sa, day_type, hour, tod_plan, method, k, score): 72 rows per group with counts."""
     if max_tod < 4:
         raise ValueError("max_tod must be at least 4, so that k = 3 is a candidate")
-    scores = gm.pca_scores(group_slot_vectors(counts, membership), variance)
-    return gm.auto_plan(scores, max_tod)
+    return gm.plan_groups(group_slot_vectors(counts, membership), max_tod, variance)
 
 
 def write_group_plans(plans: DataFrame, out_dir: str) -> None:
