@@ -86,11 +86,11 @@ def filter_passages(passages: DataFrame, sections: DataFrame,
     if spots is not None:
         return p.where(F.col("before_rse_id").isin(list(spots)) | F.col("rse_id").isin(list(spots)))
     readers = section_readers(sections)
-    # The watch list is a small parameter table: both lookups are map-side joins.
-    hit_before = F.broadcast(readers.select(F.col("reader").alias("before_rse_id"),
-                                            F.lit(True).alias("_hit_before")))
-    hit_now = F.broadcast(readers.select(F.col("reader").alias("rse_id"),
-                                         F.lit(True).alias("_hit_now")))
+    # The watch list is small, so adaptive execution broadcasts it after
+    # measuring it (and falls back to a shuffle join if it is not).
+    hit_before = readers.select(F.col("reader").alias("before_rse_id"),
+                                F.lit(True).alias("_hit_before"))
+    hit_now = readers.select(F.col("reader").alias("rse_id"), F.lit(True).alias("_hit_now"))
     flagged = p.join(hit_before, "before_rse_id", "left").join(hit_now, "rse_id", "left")
     return (flagged.where(F.col("_hit_before") | F.col("_hit_now"))
             .drop("_hit_before", "_hit_now"))
@@ -101,7 +101,7 @@ def label_sections(passages: DataFrame, sections: DataFrame) -> DataFrame:
 
     Direction matters, and a passage with a null reader never matches.
     """
-    watch = F.broadcast(sections.select("sect_seq", "sect_nm"))
+    watch = sections.select("sect_seq", "sect_nm")
     pair = F.concat(F.col("before_rse_id"), F.lit("-"), F.col("rse_id"))
     return passages.join(watch, pair == F.col("sect_nm"))
 

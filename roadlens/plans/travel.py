@@ -241,7 +241,7 @@ def section_speeds(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _filtered(spark, base_dir, start=None, end=None)
     first = ps.first_passages(ps.label_sections(rows, sections))
     lengths = sections.select("sect_nm", "length_m")
-    timed = (first.where(F.col("trvl_tm") > 0).join(F.broadcast(lengths), "sect_nm")
+    timed = (first.where(F.col("trvl_tm") > 0).join(lengths, "sect_nm")
              .withColumn("speed_kmh", F.col("length_m") / F.col("trvl_tm") * 3.6))
     return timed.groupBy(F.col("now_date").alias("date"), "sect_nm", "length_m").agg(
         F.count(F.lit(1)).alias("n"), F.median("speed_kmh").alias("median_kmh"),
