@@ -146,31 +146,43 @@ def read_reader_vehicles(spark, out_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("passages"), F.count_distinct("obe_id").alias("vehicles"))
 
 
-def read_section_travel(spark, out_dir: str, sections: DataFrame, lateness_minutes: int = 60,
-                        window_minutes: int = 15, code: int = ps.KEPT_CODE) -> DataFrame:
-    """Quarter-hour counts and mean travel time per watched section from the landed rows.
+def start_section_travel(passages_stream: DataFrame, sections: DataFrame, out_dir: str,
+                         checkpoint_dir: str, lateness_minutes: int = 60,
+                         window_minutes: int = 15, code: int = ps.KEPT_CODE,
+                         trigger_once: bool = True) -> list[StreamingQuery]:
+    """Watched-section detections by quarter-hour window, with a lateness bound.
 
-    A row is late (and excluded) when registered more than ``lateness_minutes``
-    after the end of its window, or when its registration does not parse.
+    A row is late when registered more than ``lateness_minutes`` after the end of
+    its window, or when its registration does not parse. On-time rows land in
+    ``out_dir/rows`` and late rows in the side table ``out_dir/late``, each
+    workbook row once (a row loaded twice is the same row).
     """
-    rows = spark.read.parquet(f"{out_dir}/rows").where(F.col("error_cd") == code)
-    labelled = ps.label_sections(rows, sections)
+    rows = ps.label_sections(_detections(passages_stream).where(F.col("error_cd") == code),
+                             sections)
     start = _slot_start("detected", window_minutes)
     end = start + F.expr(f"INTERVAL {window_minutes + lateness_minutes} MINUTES")
-    on_time = labelled.withColumn("window_start", start).where(
-        F.col("reg_ts").isNotNull() & (F.col("reg_ts") <= end))
-    return on_time.groupBy("sect_nm", "window_start").agg(
-        F.count(F.lit(1)).alias("passages"), F.count_distinct("obe_id").alias("vehicles"),
-        F.avg("trvl_tm").alias("mean_tt"))
+    marked = (rows.withColumn("window_start", start)
+              .withColumn("late", F.col("reg_ts").isNull() | (F.col("reg_ts") > end))
+              .select("now_date", "src_file", "src_row", "sect_nm", "window_start", "obe_id",
+                      "trvl_tm", "reg_ts", "detected", "late"))
+    key = ["now_date", "src_file", "src_row"]
+
+    def land(df: DataFrame, batch_id: int) -> None:
+        land_new_keys(df.where(~F.col("late")).drop("late"), f"{out_dir}/rows", key, [],
+                      "now_date", batch_id)
+        land_new_keys(df.where(F.col("late")).drop("late"), f"{out_dir}/late", key, [],
+                      "now_date", batch_id)
+
+    q = marked.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_dir)
+    return [_run(q, trigger_once)]
 
 
-def read_late_detections(spark, out_dir: str, lateness_minutes: int = 60,
-                         window_minutes: int = 15) -> DataFrame:
-    """The side table of late detections (registered after the lateness bound)."""
+def read_section_travel(spark, out_dir: str) -> DataFrame:
+    """Quarter-hour passages, distinct vehicles and mean travel time per section."""
     rows = spark.read.parquet(f"{out_dir}/rows")
-    start = _slot_start("detected", window_minutes)
-    end = start + F.expr(f"INTERVAL {window_minutes + lateness_minutes} MINUTES")
-    return rows.where(F.col("reg_ts").isNull() | (F.col("reg_ts") > end))
+    return rows.groupBy("sect_nm", "window_start").agg(
+        F.count(F.lit(1)).alias("passages"), F.count_distinct("obe_id").alias("vehicles"),
+        F.avg("trvl_tm").alias("mean_tt"))
 
 
 def start_first_passages(passages_stream: DataFrame, sections: DataFrame, out_dir: str,

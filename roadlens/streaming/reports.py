@@ -54,8 +54,11 @@ def reader_vehicles_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def section_travel_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarter-hour section travel counts from the detection stream, one-hour lateness bound."""
-    out = _landed_detections(spark, base_dir, "section_travel_stream")
-    return jobs.read_section_travel(spark, out, read_table(spark, base_dir, "rse_sections"))
+    run = new_run_dir(spark, "section_travel_stream")
+    jobs.await_all(jobs.start_section_travel(
+        read_table_stream(spark, base_dir, "rse_passages"),
+        read_table(spark, base_dir, "rse_sections"), f"{run}/out", f"{run}/ckpt"))
+    return jobs.read_section_travel(spark, f"{run}/out")
 
 
 def first_passages_stream(spark: SparkSession, base_dir: str) -> DataFrame:

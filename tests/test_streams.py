@@ -117,6 +117,27 @@ def test_direction_volumes_stream(spark, scratch_dir):
     assert spark.read.parquet(f"{out}/quarantine").count() == rejected
 
 
+def test_section_travel_stream(spark, scratch_dir):
+    stream, files, deliver = _feed(spark, "rse_passages", ["src_file", "src_row"], scratch_dir)
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    sections = read_table(spark, data_dir(BASE), "rse_sections")
+    _run_twice(lambda s: jobs.start_section_travel(s, sections, out, ckpt), stream, files, deliver)
+    whole = ps.passage_table(read_table(spark, data_dir(BASE), "rse_passages")).where(
+        F.col("detected").isNotNull() & (F.col("error_cd") == 1305))
+    labelled = ps.label_sections(whole, sections)
+    start = F.make_timestamp_ntz(F.year("detected"), F.month("detected"),
+                                 F.dayofmonth("detected"), F.hour("detected"),
+                                 (F.floor(F.minute("detected") / 15) * 15).cast("int"), F.lit(0))
+    end = start + F.expr("INTERVAL 75 MINUTES")
+    late = F.col("reg_ts").isNull() | (F.col("reg_ts") > end)
+    want = (labelled.withColumn("window_start", start).where(~late)
+            .groupBy("sect_nm", "window_start")
+            .agg(F.count(F.lit(1)).alias("passages"),
+                 F.count_distinct("obe_id").alias("vehicles"), F.avg("trvl_tm").alias("mean_tt")))
+    _same(jobs.read_section_travel(spark, out), want, ["sect_nm", "window_start"])
+    assert spark.read.parquet(f"{out}/late").count() == labelled.where(late).count()
+
+
 @pytest.mark.parametrize("kind", ["first", "readers"])
 def test_detection_streams(spark, scratch_dir, kind):
     stream, files, deliver = _feed(spark, "rse_passages", ["src_file", "src_row"], scratch_dir)
