@@ -14,6 +14,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Target size of post-shuffle partitions; AQE coalesces small ones to it.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.ui.enabled": "false",
 }
 
@@ -33,14 +35,13 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, stream state and staged tables.
 
     Uses the cluster's ``spark.checkpoint.dir``. Where the session names none, a
-    folder under the warehouse directory (shared storage on a cluster) is set
-    as the checkpoint directory and used.
+    folder under the warehouse directory (shared storage on a cluster) is used,
+    and RDD checkpoints go there too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_roadlens_work"
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_roadlens_work"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
