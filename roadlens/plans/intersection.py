@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from roadlens.functions.numeric import silhouette_band
 from roadlens.operators import camera_volumes as cv
 from roadlens.operators import intersection_models as im
+from roadlens.session import materialize
 from roadlens.sources.tables import read_table
 
 
@@ -54,7 +55,8 @@ def intersection_plans(log: DataFrame, master: DataFrame, k: int = 4,
     if k < 2:
         raise ValueError("the number of plans k must be at least 2")
     vectors = intersection_vectors(log, master, legacy_total)
-    labelled = im.kmeans_labels(vectors, k, seed)
+    # The labelled slots feed both the plan and the profile: fit once.
+    labelled = materialize(im.kmeans_labels(vectors, k, seed))
     plan = im.modal_plan(labelled).select("crsrd_id", "day_type", "hour", "minute", "tod")
     return plan, im.plan_profile(labelled)
 

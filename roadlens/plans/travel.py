@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.operators import passages as ps
+from roadlens.session import materialize
 from roadlens.sources.tables import read_table
 
 
@@ -62,7 +63,8 @@ def travel_time_report(passages: DataFrame, sections: DataFrame,
     if dates is None:
         dates = ps.observed_dates(passages)
     filtered = _once(ps.filter_passages(passages, sections, dates, start, end, spots, code))
-    first = ps.first_passages(ps.label_sections(filtered, sections))
+    # First passages feed three outputs and the two passes of the box numbers.
+    first = materialize(ps.first_passages(ps.label_sections(filtered, sections)))
     boxes = ps.box_stats(first)
     return {
         "daily": ps.daily_counts(filtered, dates).orderBy("date"),
@@ -104,9 +106,10 @@ def section_passages(spark: SparkSession, base_dir: str) -> DataFrame:
         "src_file", "src_row", "now_date", "obe_id", "sect_seq", "sect_nm", "trvl_tm")
 
 
-def _first(spark: SparkSession, base_dir: str) -> DataFrame:
+def _first(spark: SparkSession, base_dir: str, reused: bool = False) -> DataFrame:
     sections = load_sections(spark, base_dir)
-    return ps.first_passages(ps.label_sections(_filtered(spark, base_dir), sections))
+    first = ps.first_passages(ps.label_sections(_filtered(spark, base_dir), sections))
+    return materialize(first) if reused else first
 
 
 def first_passages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -131,12 +134,12 @@ def section_travel_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def section_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box-plot numbers of first-passage travel times per date and section."""
-    return ps.box_stats(_first(spark, base_dir))
+    return ps.box_stats(_first(spark, base_dir, reused=True))
 
 
 def section_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """First passages beyond the whiskers of their date and section."""
-    first = _first(spark, base_dir)
+    first = _first(spark, base_dir, reused=True)
     return ps.outliers(first, ps.box_stats(first))
 
 

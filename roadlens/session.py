@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time, and splits skewed join partitions.
@@ -50,3 +50,14 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the work root for one run of ``name``."""
     return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    For compact intermediates that several outputs (or several passes) reuse:
+    later stages read the stored rows instead of recomputing the lineage, and a
+    lost executor costs a re-read rather than a recomputation from raw data.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
