@@ -81,7 +81,8 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None) ->
             "cctv_id", "crsrd_id")
         if args.crsrd_id:
             master = master.where(F.col("crsrd_id").isin(args.crsrd_id))
-        plan, profile = intersection.intersection_plans(log, master, args.k, args.legacy_total)
+        plan, profile = intersection.intersection_plans(log, master, args.k, args.legacy_total,
+                                                        reuse=True)
         intersection.write_intersection_plans(plan, profile, args.out)
     elif args.job == "group-plans":
         counts = _read(spark, args.direction_counts, schemas.TRAFFIC_INPUT)

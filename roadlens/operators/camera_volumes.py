@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.calendar import slot_fields
 from roadlens.functions.numeric import safe_share
+from roadlens.session import shuffle_partitions
 from roadlens.sources.schemas import VEHICLE_CLASSES
 
 # Through traffic counts straight-on and right-turn columns; left turns alone.
@@ -66,7 +67,8 @@ def aligned_movements(volumes: DataFrame, master: DataFrame) -> DataFrame:
     Readings of one slot are gathered into a small map (at most the cameras of
     one intersection), so aligning needs no join against the large side.
     """
-    slots = (volumes.repartition("crsrd_id")
+    parts = shuffle_partitions(volumes.sparkSession)
+    slots = (volumes.repartition(parts, "crsrd_id")
              .groupBy(*SLOT_KEYS)
              .agg(F.map_from_entries(F.collect_list(F.struct(
                  "cctv_id", F.struct("go_trf", "left_trf")))).alias("readings")))

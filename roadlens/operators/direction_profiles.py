@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.calendar import day_type, parse_strict_ts, reject_reason
 from roadlens.functions.numeric import safe_share
+from roadlens.session import shuffle_partitions
 
 DAY_TYPES, HOURS = 3, 24
 CALENDAR_SLOTS = DAY_TYPES * HOURS  # 72 (day type, hour) slots
@@ -71,7 +72,8 @@ def typical_profile(hourly: DataFrame, membership: DataFrame) -> DataFrame:
                  (F.col("day_type") * HOURS + F.col("hour")).alias("slot"), "mean_trf")))
                  .alias("means")))
     pairs = membership.select("sa", "crsrd_id").distinct()
-    members = means.join(pairs, "crsrd_id").repartition("sa")
+    members = means.join(pairs, "crsrd_id").repartition(
+        shuffle_partitions(hourly.sparkSession), "sa")
     dense = members.select("sa", "crsrd_id", "dir", "means",
                            F.explode(F.sequence(F.lit(0), F.lit(CALENDAR_SLOTS - 1))).alias("slot"))
     return dense.select(

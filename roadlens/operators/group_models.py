@@ -60,18 +60,27 @@ def _fit(method: str, x: np.ndarray, k: int) -> tuple[np.ndarray, float]:
     return labels, float(((x - centres[labels]) ** 2).sum())
 
 
-def cluster_labels(scores: DataFrame, method: str, k: int = 4) -> DataFrame:
-    """Labels of one method at ``k`` plans per group, numbered by ascending mean slot_total."""
+def _scores_of(pdf: pd.DataFrame, variance: float) -> np.ndarray:
+    """The group's component scores, computed inside its own task (72 rows)."""
+    return kernels.pca(_matrix(pdf, "features"), variance)[0]
+
+
+def cluster_labels(slots: DataFrame, method: str, k: int = 4,
+                   variance: float = 0.9) -> DataFrame:
+    """Labels of one method at ``k`` plans per group on its component scores.
+
+    Clusters are numbered by ascending mean slot_total, ties by earliest slot.
+    """
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}")
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = _sorted(pdf)
-        labels, wcss = _fit(method, _matrix(pdf, "scores"), k)
+        labels, wcss = _fit(method, _scores_of(pdf, variance), k)
         labels = kernels.order_clusters(labels, pdf["slot_total"].to_numpy())
         return pdf[["sa", *SLOT]].assign(label=labels.astype("int32"), wcss=wcss)
 
-    return (scores.select("sa", *SLOT, "slot_total", "scores").groupBy("sa")
+    return (slots.select("sa", *SLOT, "slot_total", "features").groupBy("sa")
             .applyInPandas(fit, "sa long, day_type int, hour int, label int, wcss double"))
 
 
@@ -83,15 +92,16 @@ def ranked_labels(scores: DataFrame, n_labels: int = 4) -> DataFrame:
         "label", F.floor(F.lit(n_labels) * (F.row_number().over(w) - 1) / n).cast("int"))
 
 
-def silhouette_by_group(labelled: DataFrame) -> DataFrame:
+def silhouette_by_group(labelled: DataFrame, variance: float = 0.9) -> DataFrame:
     """Silhouette of each group's labelling on its component scores."""
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = _sorted(pdf)
         labels = pdf["label"].to_numpy()
-        s = kernels.silhouette(_matrix(pdf, "scores"), labels)
+        s = kernels.silhouette(_scores_of(pdf, variance), labels)
         return pd.DataFrame({"sa": [pdf["sa"].iloc[0]], "labels": [len(np.unique(labels))],
                              "score": [s]})
 
-    return (labelled.select("sa", *SLOT, "scores", "label").groupBy("sa")
+    return (labelled.select("sa", *SLOT, "features", "label").groupBy("sa")
             .applyInPandas(score, "sa long, labels int, score double"))
 
 
@@ -116,28 +126,34 @@ def _winner(cands):
     return min(scored, key=lambda c: (-round(c[3], 12), c[1], METHODS.index(c[0])))
 
 
-def sweep(scores: DataFrame, max_tod: int = 10, methods=METHODS) -> DataFrame:
+def sweep(slots: DataFrame, max_tod: int = 10, methods=METHODS,
+          variance: float = 0.9) -> DataFrame:
     """Silhouette of every candidate (method, k = 3 .. max_tod - 1) per group."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        cands = _candidates(_matrix(_sorted(pdf), "scores"), max_tod, methods)
+        cands = _candidates(_scores_of(_sorted(pdf), variance), max_tod, methods)
         return pd.DataFrame({"sa": [pdf["sa"].iloc[0]] * len(cands),
                              "method": [c[0] for c in cands], "k": [c[1] for c in cands],
                              "score": [c[3] for c in cands]})
 
-    return (scores.select("sa", *SLOT, "scores").groupBy("sa")
+    return (slots.select("sa", *SLOT, "features").groupBy("sa")
             .applyInPandas(run, "sa long, method string, k int, score double"))
 
 
 def plan_groups(slots: DataFrame, max_tod: int = 10, variance: float = 0.9,
                 methods=METHODS) -> DataFrame:
-    """PCA, candidate sweep and choice in one grouped fit per group (from slot vectors)."""
+    """Label each group's slots with the best-scoring candidate clustering.
+
+    PCA, the candidate sweep and the choice run in one grouped fit per group.
+    The winner has the highest silhouette; ties go to lower k, then k-means. A
+    group with no scored candidate keeps one plan (k = 1) and a null score.
+    Plans are numbered 0.. by ascending mean slot_total, ties by earliest slot.
+    """
     if max_tod < 4:
         raise ValueError("max_tod must be at least 4, so that k = 3 is a candidate")
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = _sorted(pdf)
-        scores, _ = kernels.pca(_matrix(pdf, "features"), variance)
-        return _choose(pdf, scores, max_tod, methods)
+        return _choose(pdf, _scores_of(pdf, variance), max_tod, methods)
 
     return (slots.select("sa", *SLOT, "slot_total", "features").groupBy("sa")
             .applyInPandas(run, PLAN_SCHEMA))
@@ -156,20 +172,3 @@ def _choose(pdf: pd.DataFrame, x: np.ndarray, max_tod: int, methods) -> pd.DataF
     labels = kernels.order_clusters(labels, pdf["slot_total"].to_numpy())
     return pdf[["sa", *SLOT]].assign(tod_plan=labels.astype("int32"), method=method,
                                      k=k, score=score)
-
-
-def auto_plan(scores: DataFrame, max_tod: int = 10, methods=METHODS) -> DataFrame:
-    """Label each group's slots with the best-scoring candidate clustering.
-
-    A group with no scored candidate keeps one plan (k = 1) and a null score.
-    Plans are numbered 0.. by ascending mean slot_total, ties by earliest slot.
-    """
-    if max_tod < 4:
-        raise ValueError("max_tod must be at least 4, so that k = 3 is a candidate")
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = _sorted(pdf)
-        return _choose(pdf, _matrix(pdf, "scores"), max_tod, methods)
-
-    return (scores.select("sa", *SLOT, "slot_total", "scores").groupBy("sa")
-            .applyInPandas(run, PLAN_SCHEMA))

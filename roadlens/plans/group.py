@@ -128,22 +128,22 @@ def group_pca_variance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def group_kmeans_labels(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     """K-means labels of each group's slots."""
-    return gm.cluster_labels(_scores(spark, base_dir), "kmeans", k)
+    return gm.cluster_labels(_slots(spark, base_dir), "kmeans", k)
 
 
 def group_ward_labels(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     """Ward labels of each group's slots."""
-    return gm.cluster_labels(_scores(spark, base_dir), "ward", k).drop("wcss")
+    return gm.cluster_labels(_slots(spark, base_dir), "ward", k).drop("wcss")
 
 
 def group_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silhouette of the volume-band labelling of each group."""
-    return gm.silhouette_by_group(gm.ranked_labels(_scores(spark, base_dir)))
+    return gm.silhouette_by_group(gm.ranked_labels(_slots(spark, base_dir)))
 
 
 def cluster_sweep(spark: SparkSession, base_dir: str, max_tod: int = 10) -> DataFrame:
     """Silhouette of every candidate clustering per group."""
-    return gm.sweep(_scores(spark, base_dir), max_tod)
+    return gm.sweep(_slots(spark, base_dir), max_tod)
 
 
 def group_tod_plan(spark: SparkSession, base_dir: str, max_tod: int = 10) -> DataFrame:
@@ -161,7 +161,7 @@ def group_tod_choice(spark: SparkSession, base_dir: str, max_tod: int = 10) -> D
 
 def ward_auto_plan(spark: SparkSession, base_dir: str, max_tod: int = 10) -> DataFrame:
     """Plans chosen among Ward cuts only."""
-    return gm.auto_plan(_scores(spark, base_dir), max_tod, methods=("ward",)).select(
+    return gm.plan_groups(_slots(spark, base_dir), max_tod, methods=("ward",)).select(
         "sa", "day_type", "hour", "tod_plan", "k", "score")
 
 

@@ -45,18 +45,21 @@ def intersection_vectors(log: DataFrame, master: DataFrame, legacy_total: bool =
 
 
 def intersection_plans(log: DataFrame, master: DataFrame, k: int = 4,
-                       legacy_total: bool = False, seed: int = 10
+                       legacy_total: bool = False, seed: int = 10, reuse: bool = False
                        ) -> tuple[DataFrame, DataFrame]:
     """(plan table, plan profile) for every intersection in ``master``.
 
     Plan: (crsrd_id, day_type, hour, minute, tod). Profile: (crsrd_id, day_type,
     tod, cctv_id, movement, rate, total_trf), built from the dated-slot labels.
+    With ``reuse`` (both outputs wanted) the labelled slots are stored once, so
+    the model fit is not run twice.
     """
     if k < 2:
         raise ValueError("the number of plans k must be at least 2")
     vectors = intersection_vectors(log, master, legacy_total)
-    # The labelled slots feed both the plan and the profile: fit once.
-    labelled = materialize(im.kmeans_labels(vectors, k, seed))
+    labelled = im.kmeans_labels(vectors, k, seed)
+    if reuse:
+        labelled = materialize(labelled)
     plan = im.modal_plan(labelled).select("crsrd_id", "day_type", "hour", "minute", "tod")
     return plan, im.plan_profile(labelled)
 
@@ -80,7 +83,7 @@ def run_intersection_plans(spark: SparkSession, base_dir: str, out_dir: str, k:
                            legacy_total: bool = False) -> None:
     """Read, plan and write every (or the listed) intersection(s)."""
     log, master = load_inputs(spark, base_dir, crsrd_ids)
-    plan, profile = intersection_plans(log, master, k, legacy_total)
+    plan, profile = intersection_plans(log, master, k, legacy_total, reuse=True)
     write_intersection_plans(plan, profile, out_dir)
 
 

@@ -50,7 +50,7 @@ def travel_time_report(passages: DataFrame, sections: DataFrame,
                        dates: Sequence[dt.date] | None = None,
                        spots: Sequence[str] | None = None,
                        start: int = ps.WINDOW_START, end: int = ps.WINDOW_END,
-                       code: int = ps.KEPT_CODE) -> dict[str, DataFrame]:
+                       code: int = ps.KEPT_CODE, reuse: bool = True) -> dict[str, DataFrame]:
     """The four outputs of the travel-time report.
 
     ``daily``: passages and vehicles per date before section matching;
@@ -58,13 +58,16 @@ def travel_time_report(passages: DataFrame, sections: DataFrame,
     ``boxes``: box-plot numbers; ``outliers``: passages beyond the whiskers.
     ``dates=None`` covers every date from the first to the last valid detection.
     ``passages`` may hold copies of a workbook row (as from :func:`load_rows`);
-    they are removed after filtering.
+    they are removed after filtering. ``reuse`` stores the first passages once
+    for the outputs that share them; leave it on when writing all four.
     """
     if dates is None:
         dates = ps.observed_dates(passages)
     filtered = _once(ps.filter_passages(passages, sections, dates, start, end, spots, code))
-    # First passages feed three outputs and the two passes of the box numbers.
-    first = materialize(ps.first_passages(ps.label_sections(filtered, sections)))
+    first = ps.first_passages(ps.label_sections(filtered, sections))
+    if reuse:
+        # First passages feed three outputs and the two passes of the box numbers.
+        first = materialize(first)
     boxes = ps.box_stats(first)
     return {
         "daily": ps.daily_counts(filtered, dates).orderBy("date"),
@@ -128,7 +131,8 @@ def daily_passage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def section_travel_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per date and watched section: vehicles, passages, sum, mean, median travel time."""
-    report = travel_time_report(load_rows(spark, base_dir), load_sections(spark, base_dir))
+    report = travel_time_report(load_rows(spark, base_dir), load_sections(spark, base_dir),
+                                reuse=False)
     return report["sections"]
 
 

@@ -61,3 +61,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, for repartitions that must keep it.
+
+    Adaptive execution coalesces shuffle output by bytes; a repartition with an
+    explicit count is left alone, which keeps CPU-heavy grouped fits (small in
+    bytes, large in compute) spread over all tasks.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
