@@ -46,6 +46,9 @@ def start_camera_slot_volumes(log_stream: DataFrame, master: DataFrame, out_dir:
     of its slot; late rows go to ``out_dir/late`` with their lateness. On-time
     rows feed a stateful aggregation whose watermark (slot start minus slot
     length plus the bound) drops state for slots that can no longer change.
+    ``out_dir/updates`` keeps every slot's current value (read it with
+    :func:`read_camera_slot_volumes`); ``out_dir/final`` receives each slot once,
+    when the watermark closes it.
     """
     bound = minutes + lateness_minutes
     start = _slot_start("reg_dt", minutes)
@@ -71,7 +74,12 @@ def start_camera_slot_volumes(log_stream: DataFrame, master: DataFrame, out_dir:
                  .foreachBatch(lambda df, b: write_batch_versions(
                      df.drop("event_time"), f"{out_dir}/updates", b))
                  .option("checkpointLocation", f"{checkpoint_dir}/agg"), trigger_once)
-    return [late_q, agg_q]
+    # The same aggregation in append mode: each slot is written once, when the
+    # watermark has passed it and it can no longer change.
+    final_q = _run(agg.drop("event_time").writeStream.outputMode("append").format("parquet")
+                   .option("path", f"{out_dir}/final")
+                   .option("checkpointLocation", f"{checkpoint_dir}/final"), trigger_once)
+    return [late_q, agg_q, final_q]
 
 
 def read_camera_slot_volumes(spark, out_dir: str) -> DataFrame:

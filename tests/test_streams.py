@@ -81,8 +81,14 @@ def test_camera_slot_volumes_stream(spark, scratch_dir):
                                     .cast("int"), F.lit(0)) + F.expr("INTERVAL 30 MINUTES")
     late = F.col("ins_dt") > slot_end + F.expr("INTERVAL 2 HOURS")
     want = cv.camera_slot_volumes(log.where(~late), master)
-    _same(jobs.read_camera_slot_volumes(spark, out), want, ["cctv_id", "date", "hour", "minute"])
+    current = jobs.read_camera_slot_volumes(spark, out)
+    _same(current, want, ["cctv_id", "date", "hour", "minute"])
     assert spark.read.parquet(f"{out}/late").count() == log.where(late).count()
+    # Slots closed by the watermark were emitted once, with their final values.
+    final = spark.read.parquet(f"{out}/final").drop("event_time")
+    keys = ["cctv_id", "date", "hour", "minute"]
+    assert final.count() > 0 and final.count() == final.select(*keys).distinct().count()
+    assert final.join(current, [*keys, "go_trf", "left_trf"], "left_anti").count() == 0
 
 
 def test_camera_log_stream_upsert(spark, scratch_dir):
