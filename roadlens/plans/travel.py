@@ -253,3 +253,39 @@ def section_speeds(spark: SparkSession, base_dir: str) -> DataFrame:
     return timed.groupBy(F.col("now_date").alias("date"), "sect_nm", "length_m").agg(
         F.count(F.lit(1)).alias("n"), F.median("speed_kmh").alias("median_kmh"),
         F.avg("speed_kmh").alias("mean_kmh"), F.median("trvl_tm").alias("median_tt"))
+
+
+def section_travel_time_index(spark: SparkSession, base_dir: str,
+                              free_flow_quantile: float = 0.05) -> DataFrame:
+    """Congestion index per date and watched section: median travel time over free flow.
+
+    From first passages over the whole day with a positive travel time. Free
+    flow is the ``free_flow_quantile`` travel time of the section over all
+    dates (linear interpolation); index = the date's median / free flow.
+    """
+    sections = load_sections(spark, base_dir)
+    rows = _filtered(spark, base_dir, start=None, end=None)
+    timed = ps.first_passages(ps.label_sections(rows, sections)).where(F.col("trvl_tm") > 0)
+    daily = timed.groupBy(F.col("now_date").alias("date"), "sect_nm").agg(
+        F.count(F.lit(1)).alias("n"), F.median("trvl_tm").alias("median_tt"))
+    free = timed.groupBy("sect_nm").agg(
+        F.percentile("trvl_tm", free_flow_quantile).alias("free_flow_tt"))
+    return daily.join(free, "sect_nm").select(
+        "date", "sect_nm", "n", "median_tt", "free_flow_tt",
+        F.try_divide("median_tt", "free_flow_tt").alias("index"))
+
+
+def reader_pair_volumes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Detections per directed reader pair (previous reader to current) per date and hour.
+
+    Every pair seen, watched or not, to find sections worth watching: passages,
+    distinct vehicles and mean supplied travel time, any processing code.
+    """
+    rows = load_rows(spark, base_dir).where(
+        F.col("now_date").isNotNull() & F.col("before_rse_id").isNotNull())
+    hour = F.floor(F.col("now_hms") / 10000).cast("int")
+    return (_once(rows).groupBy(F.col("now_date").alias("date"), hour.alias("hour"),
+                                "before_rse_id", "rse_id")
+            .agg(F.count(F.lit(1)).alias("passages"),
+                 F.count_distinct("obe_id").alias("vehicles"),
+                 F.avg("trvl_tm").alias("mean_tt")))

@@ -158,3 +158,25 @@ SELECT now_date AS date, sect_nm, length_m, count(*) AS n,
        avg(length_m / trvl_tm * 3.6) AS mean_kmh, quantile_cont(trvl_tm, 0.5) AS median_tt
 FROM day_first WHERE trvl_tm > 0 GROUP BY ALL
 """
+
+SECTION_TRAVEL_TIME_INDEX = _PASSAGES + """
+, day_first AS (
+  SELECT a.*, s.sect_nm
+  FROM area a JOIN rse_sections s ON a.before_rse_id || '-' || a.rse_id = s.sect_nm
+  QUALIFY row_number() OVER (PARTITION BY a.now_date, a.obe_id, s.sect_nm
+                             ORDER BY a.src_file, a.src_row) = 1
+),
+timed_all AS (SELECT * FROM day_first WHERE trvl_tm > 0),
+free AS (SELECT sect_nm, quantile_cont(trvl_tm, 0.05) AS free_flow_tt FROM timed_all GROUP BY ALL)
+SELECT t.now_date AS date, t.sect_nm, count(*) AS n, quantile_cont(t.trvl_tm, 0.5) AS median_tt,
+       f.free_flow_tt, quantile_cont(t.trvl_tm, 0.5) / nullif(f.free_flow_tt, 0) AS index
+FROM timed_all t JOIN free f USING (sect_nm)
+GROUP BY t.now_date, t.sect_nm, f.free_flow_tt
+"""
+
+READER_PAIR_VOLUMES = _PASSAGES + """
+SELECT now_date AS date, CAST(now_hms // 10000 AS INTEGER) AS hour, before_rse_id, rse_id,
+       count(*) AS passages, count(DISTINCT obe_id) AS vehicles, avg(trvl_tm) AS mean_tt
+FROM ptab WHERE now_date IS NOT NULL AND before_rse_id IS NOT NULL
+GROUP BY ALL
+"""

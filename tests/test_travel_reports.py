@@ -25,6 +25,8 @@ CASES = [
     (X.late_passages, Q.LATE_PASSAGES, FILE_ROW),
     (X.passage_stamp_check, Q.PASSAGE_STAMP_CHECK, FILE_ROW),
     (X.section_speeds, Q.SECTION_SPEEDS, ["date", "sect_nm"]),
+    (X.section_travel_time_index, Q.SECTION_TRAVEL_TIME_INDEX, ["date", "sect_nm"]),
+    (X.reader_pair_volumes, Q.READER_PAIR_VOLUMES, ["date", "hour", "before_rse_id", "rse_id"]),
 ]
 
 
