@@ -289,3 +289,18 @@ def reader_pair_volumes(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("passages"),
                  F.count_distinct("obe_id").alias("vehicles"),
                  F.avg("trvl_tm").alias("mean_tt")))
+
+
+def road_daily_volumes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Detections, distinct vehicles and reporting readers per road and detection date.
+
+    Readers are mapped to roads through the reader table; detections at a reader
+    missing from it are kept under a null road, so totals stay whole.
+    """
+    rows = load_rows(spark, base_dir).where(F.col("now_date").isNotNull())
+    roads = read_table(spark, base_dir, "rse_readers").select("rse_id", "road_nm")
+    return (_once(rows).join(roads, "rse_id", "left")
+            .groupBy(F.col("now_date").alias("date"), "road_nm")
+            .agg(F.count(F.lit(1)).alias("passages"),
+                 F.count_distinct("obe_id").alias("vehicles"),
+                 F.count_distinct("rse_id").alias("readers")))

@@ -180,3 +180,11 @@ SELECT now_date AS date, CAST(now_hms // 10000 AS INTEGER) AS hour, before_rse_i
 FROM ptab WHERE now_date IS NOT NULL AND before_rse_id IS NOT NULL
 GROUP BY ALL
 """
+
+ROAD_DAILY_VOLUMES = _PASSAGES + """
+SELECT p.now_date AS date, r.road_nm, count(*) AS passages, count(DISTINCT p.obe_id) AS vehicles,
+       count(DISTINCT p.rse_id) AS readers
+FROM ptab p LEFT JOIN rse_readers r ON r.rse_id = p.rse_id
+WHERE p.now_date IS NOT NULL
+GROUP BY p.now_date, r.road_nm
+"""

@@ -27,6 +27,7 @@ CASES = [
     (X.section_speeds, Q.SECTION_SPEEDS, ["date", "sect_nm"]),
     (X.section_travel_time_index, Q.SECTION_TRAVEL_TIME_INDEX, ["date", "sect_nm"]),
     (X.reader_pair_volumes, Q.READER_PAIR_VOLUMES, ["date", "hour", "before_rse_id", "rse_id"]),
+    (X.road_daily_volumes, Q.ROAD_DAILY_VOLUMES, ["date", "road_nm"]),
 ]
 
 
