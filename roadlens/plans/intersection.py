@@ -209,3 +209,13 @@ def intersection_plan_quality(spark: SparkSession, base_dir: str, k: int = 4) ->
     """
     labelled = im.kmeans_labels(_vectors(spark, base_dir), k)
     return im.silhouette_by_group(labelled).withColumn("band", silhouette_band("score"))
+
+
+def intersection_plan_stability(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """How firmly each half-hour holds its voted plan: the share of its dates that agree.
+
+    stability = dates whose k-means label equals the voted plan / dates voting.
+    """
+    labelled = im.kmeans_labels(_vectors(spark, base_dir), k)
+    return im.modal_plan(labelled).withColumn(
+        "stability", F.col("votes") / F.col("dates"))

@@ -168,3 +168,15 @@ def test_intersection_plan_quality_bands(spark):
         want = ("strong" if r.score > 0.7 else "reasonable" if r.score > 0.5
                 else "weak" if r.score > 0.25 else "none")
         assert r.band == want
+
+
+def test_plan_stability_matches_the_vote(spark):
+    base = data_dir("sf0.01")
+    st = intersection.intersection_plan_stability(spark, base).toPandas()
+    plan = intersection.intersection_tod_plan(spark, base).toPandas()
+    keys = ["crsrd_id", "day_type", "hour", "minute"]
+    merged = st.merge(plan, on=keys, suffixes=("", "_plan"))
+    assert len(merged) == len(plan) == len(st)
+    assert (merged.tod == merged.tod_plan).all()
+    assert ((merged.stability > 0) & (merged.stability <= 1)).all()
+    assert (merged.votes <= merged.dates).all()
