@@ -10,7 +10,7 @@ Every function taking ``(spark, base_dir)`` reads the tables from ``base_dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.numeric import silhouette_band
@@ -169,3 +169,17 @@ def group_plan_quality(spark: SparkSession, base_dir: str, max_tod: int = 10) ->
     """The chosen plans graded by silhouette band."""
     return group_tod_choice(spark, base_dir, max_tod).withColumn(
         "band", silhouette_band("score"))
+
+
+def group_plan_transitions(spark: SparkSession, base_dir: str, max_tod: int = 10) -> DataFrame:
+    """Hours at which a group's chosen plan changes within a day type.
+
+    One row per (sa, day_type, hour) whose plan differs from the previous hour's:
+    from_plan, to_plan. Hour 0 starts the day and is not a transition.
+    """
+    plans = group_plans(load_counts(spark, base_dir), load_membership(spark, base_dir), max_tod)
+    w = Window.partitionBy("sa", "day_type").orderBy("hour")
+    prev = F.lag("tod_plan").over(w)
+    return (plans.select("sa", "day_type", "hour", prev.alias("from_plan"),
+                         F.col("tod_plan").alias("to_plan"))
+            .where(F.col("from_plan").isNotNull() & (F.col("from_plan") != F.col("to_plan"))))

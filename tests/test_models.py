@@ -180,3 +180,15 @@ def test_plan_stability_matches_the_vote(spark):
     assert (merged.tod == merged.tod_plan).all()
     assert ((merged.stability > 0) & (merged.stability <= 1)).all()
     assert (merged.votes <= merged.dates).all()
+
+
+def test_group_plan_transitions_follow_the_plan(spark):
+    base = data_dir("sf0.1")
+    plan = group.group_tod_plan(spark, base).toPandas()
+    moves = group.group_plan_transitions(spark, base).toPandas()
+    expected = 0
+    for _, g in plan.groupby(["sa", "day_type"]):
+        seq = g.sort_values("hour").tod_plan.tolist()
+        expected += sum(a != b for a, b in zip(seq, seq[1:]))
+    assert len(moves) == expected
+    assert (moves.from_plan != moves.to_plan).all() and (moves.hour > 0).all()
