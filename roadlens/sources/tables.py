@@ -6,6 +6,8 @@ files). Each is read with its declared schema; Parquet matches columns by name.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.sources.schemas import TABLE_SCHEMAS
@@ -30,7 +32,6 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     # A stream source must name a directory: a single-file table is streamed
     # from its folder with a filter on the file name.
-    import os
     if os.path.isfile(path):
         return (reader.option("pathGlobFilter", os.path.basename(path))
                 .parquet(os.path.dirname(path)))
