@@ -6,7 +6,7 @@ files). Each is read with its declared schema; Parquet matches columns by name.
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,8 +31,11 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     # A stream source must name a directory: a single-file table is streamed
-    # from its folder with a filter on the file name.
-    if os.path.isfile(path):
-        return (reader.option("pathGlobFilter", os.path.basename(path))
-                .parquet(os.path.dirname(path)))
+    # from its folder with a filter on the file name. Any file system works,
+    # since the check asks Spark which files the path holds.
+    files = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path).inputFiles()
+    name_of_file = posixpath.basename(path.rstrip("/"))
+    if len(files) == 1 and posixpath.basename(files[0]) == name_of_file:
+        return (reader.option("pathGlobFilter", name_of_file)
+                .parquet(posixpath.dirname(path.rstrip("/"))))
     return reader.parquet(path)
