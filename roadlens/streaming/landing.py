@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.session import materialize
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
@@ -59,7 +61,7 @@ def land_new_keys(batch: DataFrame, path: str, keys: Sequence[str], order: Seque
         for c in same[1:]:
             cond = cond & c
         # Cut the lineage to the folder being written before writing into it.
-        reduced = reduced.join(seen, cond, "left_anti").checkpoint()
+        reduced = materialize(reduced.join(seen, cond, "left_anti"))
     (reduced.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition, "batch_id").parquet(path))
