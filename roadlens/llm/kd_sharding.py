@@ -8,10 +8,12 @@ medians, so no node is ever sorted or gathered in one place.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadlens.llm.components import BROADCAST_ROWS
 from roadlens.llm.tables import corpus_table
 from roadlens.session import materialize
 
@@ -34,8 +36,11 @@ def document_metadata(docs: DataFrame) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("double"), F.lit(-1.0)).alias("by_id"))
 
 
-def _split_level(rows: DataFrame) -> DataFrame:
-    """Split each node (first, leaves) with more than one leaf in two."""
+def _split_level(rows: DataFrame, send: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Split each node (first, leaves) with more than one leaf in two.
+
+    ``send`` marks tables with a row per node for the join with the rows.
+    """
     node = ["first", "leaves"]
     open_rows = rows.where("leaves > 1")
     spans = open_rows.groupBy(node).agg(
@@ -46,7 +51,7 @@ def _split_level(rows: DataFrame) -> DataFrame:
     place = F.when(F.col("widest.span") > 0, F.floor(
         (F.element_at(F.array(*DIMENSIONS), (1 - F.col("widest.order")).cast("int"))
          - F.col("widest.low")) / F.col("widest.span") * (BUCKETS - 1))).otherwise(0)
-    placed = open_rows.join(spans, node).withColumn("bucket", place.cast("long"))
+    placed = open_rows.join(send(spans), node).withColumn("bucket", place.cast("long"))
 
     # the bucket that holds the weighted median, and what lies before it
     wanted = F.col("bytes") * F.floor(F.col("leaves") / 2) / F.col("leaves")
@@ -56,7 +61,7 @@ def _split_level(rows: DataFrame) -> DataFrame:
            .where((F.col("upto") >= wanted) & (F.col("upto") - F.col("own") < wanted))
            .select(*node, F.col("bucket").alias("cut"),
                    (wanted - F.col("upto") + F.col("own")).alias("missing")))
-    placed = placed.join(cut, node)
+    placed = placed.join(send(cut), node)
 
     # inside that bucket, rows go by a hash; the part nearest to the median goes left
     ordered = Window.partitionBy(node).orderBy("tie")
@@ -64,7 +69,7 @@ def _split_level(rows: DataFrame) -> DataFrame:
             .withColumn("upto", F.sum("own").over(ordered))
             .where(F.col("upto") - F.col("own") / 2 <= F.col("missing"))
             .groupBy(node).agg(F.max("tie").alias("last_tie")))
-    placed = placed.join(fine, node, "left")
+    placed = placed.join(send(fine), node, "left")
     left = (F.col("bucket") < F.col("cut")) | (
         (F.col("bucket") == F.col("cut")) & (F.col("tie") <= F.coalesce("last_tie", F.lit(-1))))
     half = F.floor(F.col("leaves") / 2)
@@ -92,8 +97,10 @@ def kd_shards(docs: DataFrame, target_bytes: int | None = None, shards: int | No
     rows = materialize(rows.withColumns(scaled).withColumns({
         "tie": F.pmod(F.xxhash64("text_crc32", "doc_id"), F.lit(TIE_BUCKETS)),
         "first": F.lit(0).cast("long"), "leaves": F.lit(leaves).cast("long")}))
+    # a level has fewer nodes than the tree has leaves; few are sent to every executor
+    send = F.broadcast if leaves * SLOT_GROUPS <= BROADCAST_ROWS else lambda table: table
     for _ in range(math.ceil(math.log2(leaves)) if leaves > 1 else 0):
-        rows = materialize(_split_level(rows))
+        rows = materialize(_split_level(rows, send))
 
     # slots: number small groups of a shard apart, then shift each by the groups before it
     rows = rows.withColumn("part", F.pmod("tie", F.lit(SLOT_GROUPS)))
@@ -101,7 +108,7 @@ def kd_shards(docs: DataFrame, target_bytes: int | None = None, shards: int | No
     starts = rows.groupBy("first", "part").agg(F.count("*").alias("n")).select(
         "first", "part", (F.sum("n").over(before) - F.col("n")).alias("start"))
     order = Window.partitionBy("first", "part").orderBy("doc_id", "text_crc32")
-    return (rows.withColumn("place", F.row_number().over(order) - 1).join(starts, ["first", "part"])
+    return (rows.withColumn("place", F.row_number().over(order) - 1).join(send(starts), ["first", "part"])
             .select("doc_id", "size", "text_crc32", F.col("first").cast("int").alias("shard"),
                     (F.col("start") + F.col("place")).alias("slot")))
 
