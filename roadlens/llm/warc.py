@@ -73,8 +73,8 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REVISIT
     the largest id are all responses.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
-    rows = rows.withColumn("digest", F.when(F.octet_length("payload") >= min_revisit_bytes, F.sha1("payload")))
-    shared = (rows.where("digest is not null").groupBy("digest")
+    rows = rows.withColumn("digest", F.sha1("payload"))
+    shared = (rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
               .agg(F.max("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
     rows = rows.join(shared, "digest", "left").select(
         F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page_id"), "url", "payload",
