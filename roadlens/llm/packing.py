@@ -11,7 +11,9 @@ import heapq
 import itertools
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,11 +26,13 @@ from roadlens.llm.tables import corpus_table
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 #: Rests that are packed together; more give less padding and longer merges.
-PACK_ROWS = 1024
+PACK_ROWS = 512
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
-#: Word pieces kept by a Python worker before it starts afresh.
-CACHED_WORDS = 400_000
+#: Words whose ids a Python worker keeps before it starts afresh.
+CACHED_WORDS = 1_000_000
+#: Texts whose new words are encoded in one call.
+ENCODED_TEXTS = 500
 
 
 class WordTokenizer:
@@ -45,17 +49,36 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        words = text.encode("utf-8", "replace").split()  # bytes split at ASCII white space only
-        known = self.known
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded))
-        return b"".join([known[w] for w in words])
+    @staticmethod
+    def _words(text: str) -> list[bytes]:
+        """Words between ASCII white space; A-Z in lower case, as the vocabulary does later anyway."""
+        raw = text.encode("utf-8", "replace")
+        return (raw if b"<|" in raw else raw.lower()).split()  # special tokens are told apart by case
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        for first in range(0, len(texts), ENCODED_TEXTS):
+            split = [self._words(text) for text in texts[first:first + ENCODED_TEXTS]]
+            if len(self.known) > CACHED_WORDS:
+                self.known.clear()
+            known = self.known
+            new = set(itertools.chain.from_iterable(split)).difference(known)
+            # a comma or full stop after a letter is always a token of its own
+            marked = [w for w in new if w[-1:] in (b",", b".") and w[-2:-1].isalpha()]
+            new.difference_update(marked)
+            new.update(w[:-1] for w in marked)
+            new.update((b",", b"."))
+            plain = list(new.difference(known))
+            coded = self.tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)
+            known.update((w, array("I", c.ids).tobytes()) for w, c in zip(plain, coded))
+            known.update((w, known[w[:-1]] + known[w[-1:]]) for w in marked)
+            for words in split:
+                yield b"".join([known[w] for w in words])
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One per Python worker, so later tasks know the words of earlier ones."""
+    return WordTokenizer(path)
 
 
 def differencing(sizes: list[int], windows: int) -> list[list[int]]:
@@ -130,7 +153,7 @@ def pack_windows(sizes: list[int], capacity: int) -> list[list[tuple[int, int, i
 
 
 def _pack(batches: Iterator[pd.DataFrame], tokenizer_path: str, capacity: int, end_id: int) -> Iterator[pd.DataFrame]:
-    tokenizer = WordTokenizer(tokenizer_path)
+    tokenizer = word_tokenizer(tokenizer_path)
     names = [part.split()[0] for part in SCHEMA.split(", ")]
     end = np.array([end_id], "<u4").tobytes()
     # ids of a task's sequences start at its own place, so a repeated task gives the same ids
@@ -151,9 +174,10 @@ def _pack(batches: Iterator[pd.DataFrame], tokenizer_path: str, capacity: int, e
 
     rows: list[tuple] = []
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+        coded = tokenizer.encode([text or "" for text in batch["text"]])
+        for doc_id, ids in zip(batch["doc_id"], coded):
             doc_id = None if pd.isna(doc_id) else int(doc_id)
-            ids = tokenizer.encode(text or "") + end
+            ids += end
             tokens = len(ids) // 4
             for start in range(0, tokens, capacity):
                 piece = ids[4 * start:4 * (start + capacity)]
