@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text stamps the feeds deliver: exactly ``yyyy-MM-dd HH:mm:ss``.
-STRICT_TS_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+STRICT_TS_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 WEEKDAY, SATURDAY, SUNDAY = 0, 1, 2
 

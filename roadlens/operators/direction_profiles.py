@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.calendar import day_type, parse_strict_ts, reject_reason
 from roadlens.functions.numeric import safe_share
-from roadlens.session import shuffle_partitions
+from roadlens.session import materialize, shuffle_partitions
 
 DAY_TYPES, HOURS = 3, 24
 CALENDAR_SLOTS = DAY_TYPES * HOURS  # 72 (day type, hour) slots
@@ -107,13 +107,29 @@ def group_slots(profile: DataFrame) -> DataFrame:
 
 
 def profile_wide(profile: DataFrame) -> DataFrame:
-    """Each group's 72-slot profile with one column per movement (``crsrd_id-dir``).
+    """Each group's 72-slot feature matrix with one column per movement.
 
-    Columns span the movements of the input, so restrict it to the groups of one
-    export; movements of other groups show as null.
+    ``share_1`` .. ``share_n`` are 100 x the movements' shares of the slot total, in the
+    order of ``movements``, which names them (``crsrd_id-dir``); groups with fewer
+    movements have nulls at the end. ``volume_share`` is 100 x the slot's share of the
+    group total. Columns go by place, so any name is fine and groups don't widen each other.
     """
-    slot_total = F.sum("mean_trf").over(Window.partitionBy("sa", "day_type", "hour"))
-    return (profile.withColumn("slot_total", slot_total)
-            .groupBy("sa", "day_type", "hour", "slot_total")
-            .pivot("movement").agg(F.first("mean_trf"))
-            .orderBy("sa", "day_type", "hour"))
+    profile = materialize(profile)
+    names = profile.groupBy("sa").agg(F.array_sort(F.collect_set(F.struct("crsrd_id", "dir", "movement"))).alias("m"))
+    width = names.agg(F.max(F.size("m"))).first()[0] or 0
+    slots = group_slots(profile).join(names.select("sa", F.col("m.movement").alias("movements")), "sa")
+    share = lambda i: F.when(F.size("movements") > i, F.get("features", F.lit(i)))
+    return slots.select("sa", "day_type", "hour", "slot_total", "movements",
+                        *[share(i).alias(f"share_{i + 1}") for i in range(width)],
+                        F.element_at("features", -1).alias("volume_share"))
+
+
+def write_direction_ingest(parsed: DataFrame, table_dir: str, quarantine_dir: str, load_id: str) -> None:
+    """Write accepted counts by load and date, and rejected rows with their raw text by load.
+
+    A rerun of a load replaces only its own rows.
+    """
+    for rows, path, parts in ((accepted_counts(parsed), table_dir, ["load_id", "date"]),
+                              (rejected_counts(parsed), quarantine_dir, ["load_id"])):
+        (rows.withColumn("load_id", F.lit(load_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roadlens.functions.calendar import hhmm, minute_of_day
 from roadlens.functions.numeric import round_half_even, safe_share
 from roadlens.operators import kernels
+from roadlens.session import materialize
 
 GROUP = ["crsrd_id", "day_type"]
 SLOT_ORDER = ["date", "hour", "minute"]
@@ -162,15 +163,16 @@ def plan_intervals(plan: DataFrame) -> DataFrame:
 
 
 def profile_wide(profile: DataFrame) -> DataFrame:
-    """The plan profile as a wide table: one ``<cctv>_GO_RATE`` / ``<cctv>_LEFT_RATE``
-    column per camera movement, then total_trf and day_type.
+    """The plan profile as a wide table: a row per plan, a column per camera movement rate.
 
-    The column set is the distinct camera movements of the input, so restrict
-    the input to the intersections of one export (cameras absent at an
-    intersection give nulls).
+    ``rate_1`` .. ``rate_n`` follow ``rates``, which names them (``<cctv>_GO_RATE``,
+    ``<cctv>_LEFT_RATE``); intersections with fewer have nulls at the end.
     """
-    named = profile.withColumn(
-        "column", F.concat_ws("_", "cctv_id", "movement", F.lit("RATE")))
-    return (named.groupBy("crsrd_id", "day_type", "tod", "total_trf")
-            .pivot("column").agg(F.first("rate"))
-            .orderBy("crsrd_id", "day_type", "tod"))
+    named = materialize(profile.withColumn("name", F.concat_ws("_", "cctv_id", "movement", F.lit("RATE"))))
+    names = named.groupBy("crsrd_id").agg(F.array_sort(F.collect_set("name")).alias("rates"))
+    width = names.agg(F.max(F.size("rates"))).first()[0] or 0
+    plans = named.groupBy("crsrd_id", "day_type", "tod").agg(
+        F.first("total_trf").alias("total_trf"), F.map_from_entries(F.collect_list(F.struct("name", "rate"))).alias("by_name"))
+    return plans.join(names, "crsrd_id").select(
+        "crsrd_id", "day_type", "tod", "total_trf", "rates",
+        *[F.try_element_at("by_name", F.get("rates", F.lit(i))).alias(f"rate_{i + 1}") for i in range(width)])

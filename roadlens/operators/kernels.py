@@ -7,6 +7,9 @@ the grouping and shuffling; these helpers only fit that one matrix.
 
 from __future__ import annotations
 
+import heapq
+import itertools
+
 import numpy as np
 
 
@@ -16,8 +19,7 @@ def pairwise_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
 
 
-def kmeans(x: np.ndarray, k: int, seed: int = 10, n_init: int = 10,
-           max_iter: int = 300) -> tuple[np.ndarray, float]:
+def kmeans(x: np.ndarray, k: int, seed: int = 10, n_init: int = 10) -> tuple[np.ndarray, float]:
     """Euclidean k-means run to a fixed point; returns (labels, wcss).
 
     Works on the distinct rows weighted by multiplicity, so identical vectors
@@ -36,7 +38,7 @@ def kmeans(x: np.ndarray, k: int, seed: int = 10, n_init: int = 10,
     rng = np.random.default_rng(seed)
     best_labels, best_cost = None, np.inf
     for _ in range(n_init if k > 1 else 1):
-        labels, cost = _lloyd(uniq, weight, _kmeans_pp(uniq, weight, k, rng), max_iter)
+        labels, cost = _lloyd(uniq, weight, _kmeans_pp(uniq, weight, k, rng))
         if cost < best_cost - 1e-12:
             best_labels, best_cost = labels, cost
     return best_labels[inverse], float(best_cost)
@@ -53,10 +55,11 @@ def _kmeans_pp(u: np.ndarray, w: np.ndarray, k: int, rng) -> np.ndarray:
     return np.array(centers)
 
 
-def _lloyd(u, w, centers, max_iter):
+def _lloyd(u, w, centers):
     k = centers.shape[0]
     labels = None
-    for _ in range(max_iter):
+    seen = set()  # rounding could make equally good labellings alternate
+    while True:
         d2 = ((u[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
         new = np.argmin(d2, axis=1)
         # A cluster left empty takes the row that costs most where it is.
@@ -66,8 +69,9 @@ def _lloyd(u, w, centers, max_iter):
                 movable = np.bincount(new, minlength=k)[new] > 1
                 cost = np.where(movable, cost, -1.0)
                 new[int(np.argmax(cost))] = c
-        if labels is not None and np.array_equal(new, labels):
+        if new.tobytes() in seen:
             break
+        seen.add(new.tobytes())
         labels = new
         centers = np.array([np.average(u[labels == c], axis=0, weights=w[labels == c])
                             for c in range(k)])
@@ -122,12 +126,12 @@ def pca(x: np.ndarray, variance: float = 0.9) -> tuple[np.ndarray, np.ndarray]:
     oriented so its largest-magnitude coefficient is positive. A matrix with no
     variance keeps no axis.
     """
+    if x.shape[0] == 0 or (x == x[0]).all():
+        return np.zeros((x.shape[0], 0)), np.zeros(0)
     xc = x - x.mean(axis=0)
     _, s, vt = np.linalg.svd(xc, full_matrices=False)
     var = s ** 2
     total = var.sum()
-    if x.shape[0] == 0 or total <= 0:
-        return np.zeros((x.shape[0], 0)), np.zeros(0)
     ratio = var / total
     m = int(np.argmax(np.cumsum(ratio) > variance)) + 1
     axes = vt[:m]
@@ -165,45 +169,79 @@ def silhouette(x: np.ndarray, labels: np.ndarray, chunk: int = 256) -> float | N
     return float(total / x.shape[0])
 
 
-def silhouette_estimate(x: np.ndarray, labels: np.ndarray, sample_per_label: int = 400,
-                        exact_up_to: int = 2000, seed: int = 7) -> float | None:
-    """Silhouette against a per-label reference sample; exact for small inputs.
+def _cells(x: np.ndarray, labels: np.ndarray, wanted: int) -> list[np.ndarray]:
+    """Split the rows of each label into about ``wanted`` small cells in all.
+
+    The cell with the largest sum of squares is halved at the median of its widest
+    dimension, again and again; cells of equal rows stay whole.
+    """
+    order = itertools.count()
+
+    def entry(rows):
+        part = x[rows]
+        return -float(((part - part.mean(axis=0)) ** 2).sum()), next(order), rows
+
+    heap = [entry(np.flatnonzero(labels == c)) for c in np.unique(labels)]
+    heapq.heapify(heap)
+    done = []
+    while heap and len(heap) + len(done) < wanted:
+        rows = heapq.heappop(heap)[2]
+        part = x[rows]
+        values = part[:, int(np.argmax(np.ptp(part, axis=0)))]
+        if values.min() == values.max():
+            done.append(rows)
+            continue
+        left = values < np.median(values)
+        if not left.any():
+            left = values == values.min()
+        for half in (rows[left], rows[~left]):
+            heapq.heappush(heap, entry(half))
+    return done + [rows for *_, rows in heap]
 
-    Every row is scored, but its mean distances to each label are taken over at
-    most ``sample_per_label`` members of that label (without replacement), so the
-    cost is linear in the row count instead of quadratic.
+
+def silhouette_estimate(x: np.ndarray, labels: np.ndarray) -> float | None:
+    """Silhouette with distances to small cells of rows instead of single rows.
+
+    Every row is scored and every row counts. The mean distance to a cell is taken as the
+    root of the squared distance to its centre plus its variance; a row's own cell is taken
+    without the row. With 4 sqrt(n) + 64 cells the work grows as n^1.5, and small inputs
+    have cells of single rows, which is exact.
     """
     n = x.shape[0]
-    if n <= exact_up_to:
-        return silhouette(x, labels)
     codes, labels = np.unique(labels, return_inverse=True)
     if len(codes) < 2:
         return None
-    rng = np.random.default_rng(seed)
-    refs = []
-    for c in range(len(codes)):
-        members = np.flatnonzero(labels == c)
-        if len(members) > sample_per_label:
-            members = np.sort(rng.choice(members, sample_per_label, replace=False))
-        refs.append(members)
-    counts = np.bincount(labels, minlength=len(codes))
+    cells = _cells(x, labels, int(4 * np.sqrt(n)) + 64)
+    sizes = np.array([len(c) for c in cells], dtype=float)
+    centres = np.array([x[c].mean(axis=0) for c in cells])
+    spread = np.array([((x[c] - m) ** 2).sum(axis=1).mean() for c, m in zip(cells, centres)])
+    label_of = np.array([labels[c[0]] for c in cells])
+    cell_of = np.empty(n, dtype=np.int64)
+    for i, rows in enumerate(cells):
+        cell_of[rows] = i
+    onehot = np.eye(len(codes))[label_of]
+    counts = np.bincount(labels, minlength=len(codes)).astype(float)
     total = 0.0
     for start in range(0, n, 256):
-        rows = np.arange(start, min(start + 256, n))
-        means = np.empty((len(rows), len(codes)))
-        own_n = counts[labels[rows]]
-        for c, members in enumerate(refs):
-            d = pairwise_distances(x[rows], x[members])
-            is_self = rows[:, None] == members[None, :]
-            used = len(members) - is_self.sum(axis=1)
-            means[:, c] = np.where(used > 0, d.sum(axis=1) / np.maximum(used, 1), 0.0)
-        own = labels[rows]
-        a = np.where(own_n > 1, means[np.arange(len(rows)), own], 0.0)
-        means[np.arange(len(rows)), own] = np.inf
-        b = means.min(axis=1)
+        part = slice(start, start + 256)
+        rows = np.arange(len(x[part]))
+        far = pairwise_distances(x[part], centres)
+        own = cell_of[part]
+        m, d2 = sizes[own], far[rows, own] ** 2
+        sums = np.sqrt(far ** 2 + spread) * sizes
+        # without the row itself, its cell has another centre and variance
+        rest = np.maximum(m - 1, 1)
+        variance = np.maximum((m * spread[own] - d2 * m / rest) / rest, 0.0)
+        sums[rows, own] = np.where(m > 1, rest * np.sqrt(d2 * (m / rest) ** 2 + variance), 0.0)
+        sums = sums @ onehot
+        mine = labels[part]
+        own_n = counts[mine]
+        a = sums[rows, mine] / np.maximum(own_n - 1, 1)
+        other = sums / counts
+        other[rows, mine] = np.inf
+        b = other.min(axis=1)
         denom = np.maximum(a, b)
-        s = np.where((own_n > 1) & (denom > 0), (b - a) / np.where(denom > 0, denom, 1), 0.0)
-        total += s.sum()
+        total += np.where((own_n > 1) & (denom > 0), (b - a) / np.where(denom > 0, denom, 1), 0.0).sum()
     return float(total / n)
 
 

@@ -51,7 +51,8 @@ def write_group_plans(plans: DataFrame, out_dir: str) -> None:
     the first header, which is what a UTF-8 BOM is.
     """
     table = plans.select(F.col("sa").alias(BOM + "sa"), "day_type", "hour", "tod_plan")
-    (table.coalesce(1).orderBy(BOM + "sa", "day_type", "hour")
+    # An exchange before the single file keeps the model fits spread over all tasks.
+    (table.repartition(1).sortWithinPartitions(BOM + "sa", "day_type", "hour")
      .write.mode("overwrite").option("header", "true").csv(out_dir))
 
 
@@ -108,7 +109,7 @@ def group_feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def group_profile_wide(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The typical profile with one column per intersection-direction movement."""
+    """Each group's slots with a column per movement share, by place, and the volume share."""
     return dp.profile_wide(group_typical_profile(spark, base_dir))
 
 

@@ -98,7 +98,7 @@ def start_camera_log_upsert(log_stream: DataFrame, target_dir: str, checkpoint_d
 
 
 def read_camera_log_upsert(spark, target_dir: str) -> DataFrame:
-    return spark.read.parquet(target_dir).select(
+    return cl.current_log(spark, target_dir).select(
         "cctv_id", "reg_dt", "ins_dt", "go_car", "right_car", "left_car", "versions")
 
 

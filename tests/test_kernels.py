@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -89,7 +90,8 @@ def test_kmeans_is_a_fixed_point_with_capped_k(points, k):
 def test_estimate_equals_exact_below_the_threshold(values, n_labels):
     x = np.array(values).reshape(-1, 1)
     labels = np.arange(len(values)) % n_labels
-    assert kernels.silhouette_estimate(x, labels) == kernels.silhouette(x, labels)
+    exact = kernels.silhouette(x, labels)
+    assert kernels.silhouette_estimate(x, labels) == (exact if exact is None else pytest.approx(exact, abs=1e-6))
 
 
 def test_sampled_estimate_is_close_on_large_input():
@@ -97,8 +99,8 @@ def test_sampled_estimate_is_close_on_large_input():
     x = np.vstack([rng.normal(m, 1.0, (1500, 3)) for m in (0, 3, 6)])
     labels = np.repeat([0, 1, 2], 1500)
     exact = kernels.silhouette(x, labels)
-    est = kernels.silhouette_estimate(x, labels, exact_up_to=1000)
-    assert abs(exact - est) < 0.02
+    est = kernels.silhouette_estimate(x, labels)
+    assert abs(exact - est) < 0.01
 
 
 def test_order_clusters_by_volume_then_earliest():

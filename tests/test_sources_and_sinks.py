@@ -139,8 +139,9 @@ def test_intersection_files_are_replaced_on_rerun(spark, scratch_dir):
 def test_log_ingest_rerun_writes_each_row_once(spark, scratch_dir):
     log = read_table(spark, data_dir("odd"), "cctv_log")
     table, quarantine = f"{scratch_dir}/log", f"{scratch_dir}/quarantine"
-    cl.write_log_ingest(log, table, quarantine)
-    cl.write_log_ingest(log, table, quarantine)
+    late = F.coalesce(F.hour("ins_dt") >= 12, F.lit(False))
+    for load, rows in (("b", log.where(late)), ("a", log.where(~late)), ("b", log.where(late))):
+        cl.write_log_ingest(rows, table, quarantine, load)
     accepted = spark.read.parquet(table).count()
     assert accepted + spark.read.parquet(quarantine).count() == log.count()
 

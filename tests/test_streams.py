@@ -105,11 +105,13 @@ def test_camera_log_merge_is_idempotent(spark, scratch_dir):
     log = read_table(spark, data_dir(BASE), "cctv_log")
     first, second = log.randomSplit([0.5, 0.5], seed=3)
     target = f"{scratch_dir}/table"
-    cl.merge_log_batch(first, target, 0)
     cl.merge_log_batch(second, target, 1)
+    cl.merge_log_batch(first, target, 0)  # batches may come in any order
     cl.merge_log_batch(second, target, 1)  # a re-run of the same batch after a stop
+    cl.compact_log(spark, target, f"{target}_compact")
     cols = ["cctv_id", "reg_dt", "ins_dt", "versions"]
-    _same(spark.read.parquet(target).select(*cols), cl.latest_readings(log).select(*cols), cols[:2])
+    for table in (target, f"{target}_compact"):
+        _same(cl.current_log(spark, table).select(*cols), cl.latest_readings(log).select(*cols), cols[:2])
 
 
 def test_direction_volumes_stream(spark, scratch_dir):
