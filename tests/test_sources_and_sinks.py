@@ -138,6 +138,7 @@ def test_intersection_files_are_replaced_on_rerun(spark, scratch_dir):
 
 def test_log_ingest_rerun_writes_each_row_once(spark, scratch_dir):
     log = read_table(spark, data_dir("odd"), "cctv_log")
+    log = log.union(log.limit(3).withColumn("cctv_id", F.lit(None).cast("string")))
     table, quarantine = f"{scratch_dir}/log", f"{scratch_dir}/quarantine"
     late = F.coalesce(F.hour("ins_dt") >= 12, F.lit(False))
     for load, rows in (("b", log.where(late)), ("a", log.where(~late)), ("b", log.where(late))):
