@@ -75,20 +75,15 @@ def noisy_or(scores: np.ndarray) -> float:
 
 def _telling_features(texts: list[str], toxic: np.ndarray, most: int) -> dict[str, int]:
     """The features most associated with toxic documents, by the likelihood ratio of their counts."""
-    counts = (Counter(), Counter())
-    known: dict[str, set[str]] = {}
-    for text, label in zip(texts, toxic):
-        found: set[str] = set()
-        for word in set(TOKEN.findall(text.lower())):
-            if word not in known:
-                known[word] = word_features(word)
-            found |= known[word]
-        counts[int(label)].update(found)
-        if len(known) > 500_000:
-            known.clear()
+    def document_features(text: str) -> set[str]:
+        return set().union(*map(word_features, set(TOKEN.findall(text.lower()))))
+
+    in_toxic = Counter(f for text, label in zip(texts, toxic) if label for f in document_features(text))
+    names = [f for f, k in in_toxic.items() if k >= 3]
+    wanted = frozenset(names)  # features of clean documents alone are never counted
+    in_clean = Counter(f for text, label in zip(texts, toxic) if not label for f in document_features(text) & wanted)
     n = np.array([(toxic == 0).sum(), toxic.sum()], float)
-    names = [f for f, k in counts[1].items() if k >= 3]
-    seen = np.array([[counts[0][f], counts[1][f]] for f in names], float).reshape(-1, 2)
+    seen = np.array([[in_clean[f], in_toxic[f]] for f in names], float).reshape(-1, 2)
     share = seen.sum(1) / n.sum()
     with np.errstate(divide="ignore", invalid="ignore"):
         gain = np.nansum(seen * np.log(seen / (n * share[:, None])), axis=1) + np.nansum(
