@@ -108,6 +108,31 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert {r.node: r.component for r in got} == {i: 0 for i in range(1, 61)} | {1000 + i: 1000 for i in range(1, 30)}
 
 
+def edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        above, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            above, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, above + (x != y))
+    return row[-1]
+
+
+def test_lines_are_linked_by_edit_similarity(spark):
+    rng, lines = random.Random(3), []
+    for length in (6, 30, 127, 128, 129, 400, 1100):
+        line = words(length, length)[:length]
+        for shift, edits in ((0, 0.02), (0, 0.18), (0, 0.3), (0.1, 0.02), (0.3, 0)):
+            moved = "é" * int(shift * length) + line
+            other = "".join("#" if rng.random() < edits else c for c in moved)
+            lines += [(line, other)]
+    texts = spark.createDataFrame([(2 * i + j, x) for i, pair in enumerate(lines) for j, x in enumerate(pair)],
+                                  "line_hash long, line string")
+    links = spark.createDataFrame([(2 * i, 2 * i + 1) for i in range(len(lines))], "a long, b long")
+    got = {row.a // 2 for row in line_dedup.similar_links(texts, links).collect()}
+    want = {i for i, (a, b) in enumerate(lines) if edit_distance(a, b) <= int(0.2 * max(len(a), len(b)) + 1e-9)}
+    assert got == want and 0 < len(want) < len(lines)
+
+
 def test_lines_keep_one_occurrence(spark):
     shared, other = words(1, 60), words(2, 12)
     short = next(w for w in shared.split() if len(w) == 3)
