@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Text stamps the feeds deliver: exactly ``yyyy-MM-dd HH:mm:ss``.
@@ -67,6 +70,16 @@ def compact_stamp_hms(stamp: Column | str) -> Column:
     return F.pmod(_col(stamp).cast("long"), F.lit(1000000)).cast("int")
 
 
+def date_span(table: DataFrame, date: Column | str) -> DataFrame:
+    """One row with ``dates``: every day from the first to the last in ``table``, null if it has none."""
+    return table.agg(F.sequence(F.min(date), F.max(date)).alias("dates"))
+
+
+def listed_dates(spark: SparkSession, dates: Sequence[dt.date]) -> DataFrame:
+    """One row with ``dates``, as :func:`date_span` gives, for chosen days."""
+    return spark.createDataFrame([(list(dates),)], "dates array<date>")
+
+
 def minute_of_day(hour: Column | str, minute: Column | str) -> Column:
     return (_col(hour) * 60 + _col(minute)).cast("int")
 

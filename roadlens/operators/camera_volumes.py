@@ -37,14 +37,14 @@ def camera_slot_volumes(log: DataFrame, master: DataFrame, minutes: int = 30) ->
     """Through and left volume per master camera and slot.
 
     Every log row counts (repeats and re-sends too). Cameras are matched to the
-    master by exact id; others are dropped.
+    master by exact id; others are dropped before anything is summed.
     """
-    per_row = log.select(
+    cameras = master.select("cctv_id", "crsrd_id")
+    per_row = log.join(cameras, "cctv_id", "left_semi").select(
         "cctv_id", *slot_fields("reg_dt", minutes),
         _sum_present(THROUGH_COLUMNS).alias("go"), _sum_present(LEFT_COLUMNS).alias("left"))
     per_slot = (per_row.groupBy("cctv_id", "date", "day_type", "hour", "minute")
                 .agg(F.sum("go").alias("go_trf"), F.sum("left").alias("left_trf")))
-    cameras = master.select("cctv_id", "crsrd_id")
     return (per_slot.join(cameras, "cctv_id")
             .select("crsrd_id", "cctv_id", "date", "day_type", "hour", "minute",
                     "go_trf", "left_trf"))

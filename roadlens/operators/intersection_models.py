@@ -7,6 +7,8 @@ intersection's matrix. Votes, profiles and schedules are native aggregations.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -20,22 +22,21 @@ from roadlens.session import materialize
 GROUP = ["crsrd_id", "day_type"]
 SLOT_ORDER = ["date", "hour", "minute"]
 
-LABEL_SCHEMA = ("crsrd_id long, day_type int, date date, hour int, minute int, "
-                "label int, wcss double, total_trf double, features array<double>, "
-                "cams array<string>, kinds array<string>, fills array<double>")
-CARRIED = ["total_trf", "features", "cams", "kinds", "fills"]
+LABEL_SCHEMA = "crsrd_id long, day_type int, date date, hour int, minute int, label int, wcss double"
+#: What a plan profile needs of each labelled slot.
+PROFILED = ("total_trf", "cams", "kinds", "fills")
 
 
 def _matrix(pdf: pd.DataFrame, column: str = "features") -> np.ndarray:
     return np.vstack(pdf[column].to_numpy()).astype(float) if len(pdf) else np.zeros((0, 0))
 
 
-def kmeans_labels(vectors: DataFrame, k: int = 4, seed: int = 10) -> DataFrame:
+def kmeans_labels(vectors: DataFrame, k: int = 4, seed: int = 10, carried: Sequence[str] = ()) -> DataFrame:
     """K-means label of every kept dated slot, one model per intersection and day type.
 
     Labels are numbered 0.. by ascending mean total_trf, ties by earliest slot.
-    The slot total, vector and filled movements ride along, so profiles and
-    silhouettes need no join back to the vectors.
+    The columns ``carried`` ride along, so profiles (PROFILED) and silhouettes
+    (features) need no join back to the vectors.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -45,10 +46,12 @@ def kmeans_labels(vectors: DataFrame, k: int = 4, seed: int = 10) -> DataFrame:
         labels, wcss = kernels.kmeans(_matrix(pdf), k, seed=seed)
         labels = kernels.order_clusters(labels, pdf["total_trf"].to_numpy())
         out = pdf[GROUP + SLOT_ORDER].assign(label=labels.astype("int32"), wcss=wcss)
-        return pd.concat([out, pdf[CARRIED]], axis=1)
+        return pd.concat([out, pdf[list(carried)]], axis=1)
 
-    cols = vectors.select(*GROUP, *SLOT_ORDER, *CARRIED)
-    return cols.groupBy(*GROUP).applyInPandas(fit, LABEL_SCHEMA)
+    needed = dict.fromkeys([*GROUP, *SLOT_ORDER, "total_trf", "features", *carried])
+    types = dict(vectors.dtypes)
+    schema = ", ".join([LABEL_SCHEMA, *(f"{c} {types[c]}" for c in carried)])
+    return vectors.select(*needed).groupBy(*GROUP).applyInPandas(fit, schema)
 
 
 def ranked_labels(vectors: DataFrame, n_labels: int = 4) -> DataFrame:

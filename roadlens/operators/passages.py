@@ -72,11 +72,15 @@ def filter_passages(passages: DataFrame, sections: DataFrame,
 
     ``dates=None`` keeps every date with a valid stamp; ``start``/``end``/``code``
     None disable that test; ``spots=None`` means the readers of ``sections``. A
-    passage touches a spot when its previous or current reader is one.
+    passage touches a spot when its previous or current reader is one. The dates
+    also bound the raw stamp, so a scan skips files and row groups of other days.
     """
     p = passages.where(F.col("now_date").isNotNull())
     if dates is not None:
         p = p.where(F.col("now_date").isin(list(dates)))
+        if dates:
+            first, last = (int(f"{d:%Y%m%d}") * 1_000_000 for d in (min(dates), max(dates)))
+            p = p.where(F.col("now_colct").between(first, last + 999_999))
     if start is not None:
         p = p.where(F.col("now_hms") >= start)
     if end is not None:
@@ -123,18 +127,9 @@ def vehicles(obe: str = "obe_id") -> F.Column:
     return (F.count_distinct(obe) + F.max(F.col(obe).isNull().cast("int"))).cast("long")
 
 
-def observed_dates(passages: DataFrame) -> list[dt.date]:
-    """Every date from the earliest to the latest valid detection date (one small action)."""
-    lo, hi = passages.agg(F.min("now_date"), F.max("now_date")).first()
-    if lo is None:
-        return []
-    return [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
-
-
-def daily_counts(filtered: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
-    """Passages (non-null ids) and vehicles per date, 0 for dates without rows."""
-    spark = filtered.sparkSession
-    grid = spark.createDataFrame([(d,) for d in dates], "now_date date")
+def daily_counts(filtered: DataFrame, span: DataFrame) -> DataFrame:
+    """Passages (non-null ids) and vehicles per date of ``span``, 0 for dates without rows."""
+    grid = span.select(F.explode("dates").alias("now_date"))
     stats = filtered.groupBy("now_date").agg(
         F.count("obe_id").alias("passages"), vehicles().alias("vehicles"))
     return (grid.join(stats, "now_date", "left")
@@ -152,11 +147,10 @@ def travel_stats(first: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.avg("trvl_tm").alias("mean_tt"), F.median("trvl_tm").alias("median_tt"))
 
 
-def section_travel_stats(first: DataFrame, sections: DataFrame,
-                         dates: Sequence[dt.date]) -> DataFrame:
-    """Statistics for every date x watched section, empty sections included."""
-    grid = sections.select("sect_seq", "sect_nm", F.explode(F.array(
-        *[F.lit(d) for d in dates]) if dates else F.array().cast("array<date>")).alias("now_date"))
+def section_travel_stats(first: DataFrame, sections: DataFrame, span: DataFrame) -> DataFrame:
+    """Statistics for every date of ``span`` and watched section, empty sections included."""
+    # span is a single row
+    grid = sections.crossJoin(span).select("sect_seq", "sect_nm", F.explode("dates").alias("now_date"))
     stats = travel_stats(first, ["now_date", "sect_nm"])
     zero = F.lit(0).cast("long")
     return (grid.join(stats, ["now_date", "sect_nm"], "left")

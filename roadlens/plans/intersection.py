@@ -57,7 +57,7 @@ def intersection_plans(log: DataFrame, master: DataFrame, k: int = 4,
     if k < 2:
         raise ValueError("the number of plans k must be at least 2")
     vectors = intersection_vectors(log, master, legacy_total)
-    labelled = im.kmeans_labels(vectors, k, seed)
+    labelled = im.kmeans_labels(vectors, k, seed, im.PROFILED)
     if reuse:
         labelled = materialize(labelled)
     plan = im.modal_plan(labelled).select("crsrd_id", "day_type", "hour", "minute", "tod")
@@ -187,7 +187,9 @@ def tod_plan_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
 def intersection_tod_plan(spark: SparkSession, base_dir: str, k: int = 4,
                           crsrd_ids: Sequence[int] | None = None) -> DataFrame:
     """Voted k-means plan per intersection, day type and half-hour."""
-    return intersection_plans(*load_inputs(spark, base_dir, crsrd_ids), k)[0]
+    vectors = intersection_vectors(*load_inputs(spark, base_dir, crsrd_ids))
+    return im.modal_plan(im.kmeans_labels(vectors, k)).select(
+        "crsrd_id", "day_type", "hour", "minute", "tod")
 
 
 def intersection_tod_profile(spark: SparkSession, base_dir: str, k: int = 4,
@@ -207,7 +209,7 @@ def intersection_plan_quality(spark: SparkSession, base_dir: str, k: int = 4) ->
     The silhouette of the k-means labelling (plain Euclidean distance on the slot
     vectors), graded strong / reasonable / weak / none by the silhouette bands.
     """
-    labelled = im.kmeans_labels(_vectors(spark, base_dir), k)
+    labelled = im.kmeans_labels(_vectors(spark, base_dir), k, carried=["features"])
     return im.silhouette_by_group(labelled).withColumn("band", silhouette_band("score"))
 
 

@@ -44,7 +44,7 @@ def camera_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of expected 5-minute readings per master camera and date."""
     log = read_table(spark, base_dir, "cctv_log")
     master = read_table(spark, base_dir, "cctv_master")
-    return cl.completeness(log, master, cl.log_dates(log))
+    return cl.completeness(log, master)
 
 
 def orphan_camera_readings(spark: SparkSession, base_dir: str) -> DataFrame:

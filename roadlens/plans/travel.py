@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadlens.functions.calendar import date_span, listed_dates
 from roadlens.operators import passages as ps
 from roadlens.session import materialize
 from roadlens.sources.tables import read_table
@@ -61,8 +62,8 @@ def travel_time_report(passages: DataFrame, sections: DataFrame,
     they are removed after filtering. ``reuse`` stores the first passages once
     for the outputs that share them; leave it on when writing all four.
     """
-    if dates is None:
-        dates = ps.observed_dates(passages)
+    span = (date_span(passages, "now_date") if dates is None
+            else listed_dates(passages.sparkSession, dates))
     filtered = _once(ps.filter_passages(passages, sections, dates, start, end, spots, code))
     first = ps.first_passages(ps.label_sections(filtered, sections))
     if reuse:
@@ -70,8 +71,8 @@ def travel_time_report(passages: DataFrame, sections: DataFrame,
         first = materialize(first)
     boxes = ps.box_stats(first)
     return {
-        "daily": ps.daily_counts(filtered, dates).orderBy("date"),
-        "sections": ps.section_travel_stats(first, sections, dates).orderBy("date", "sect_seq"),
+        "daily": ps.daily_counts(filtered, span).orderBy("date"),
+        "sections": ps.section_travel_stats(first, sections, span).orderBy("date", "sect_seq"),
         "boxes": boxes,
         "outliers": ps.outliers(first, boxes),
     }
@@ -124,9 +125,8 @@ def first_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_passage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages and vehicles per date after the filters, before section matching."""
     rows = load_rows(spark, base_dir)
-    dates = ps.observed_dates(rows)
-    filtered = _once(ps.filter_passages(rows, load_sections(spark, base_dir), dates))
-    return ps.daily_counts(filtered, dates)
+    filtered = _once(ps.filter_passages(rows, load_sections(spark, base_dir)))
+    return ps.daily_counts(filtered, date_span(rows, "now_date"))
 
 
 def section_travel_stats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from roadlens.functions.calendar import date_span, listed_dates
 from roadlens.functions.numeric import round_half_even
 from roadlens.operators import camera_volumes as cv
 from roadlens.operators import direction_profiles as dp
@@ -150,7 +151,7 @@ def test_box_statistics_and_empty_section(spark):
     assert (box.q1, box.median, box.q3, box.whisker_lo, box.whisker_hi, box.mean) == \
         (22.5, 35.0, 47.5, 10.0, 50.0, 125.0)
     assert [r.trvl_tm for r in ps.outliers(first, ps.box_stats(first)).collect()] == [600.0]
-    stats = ps.section_travel_stats(first, _sections(spark), [dt.date(2025, 3, 3)]).toPandas()
+    stats = ps.section_travel_stats(first, _sections(spark), listed_dates(spark, [dt.date(2025, 3, 3)])).toPandas()
     full = stats[stats.sect_nm == "R1-R2"].iloc[0]
     empty = stats[stats.sect_nm == "R2-R1"].iloc[0]
     assert (full.sum_tt, full.mean_tt, full.median_tt) == (750.0, 125.0, 35.0)
@@ -161,6 +162,16 @@ def test_box_statistics_and_empty_section(spark):
 def test_null_vehicle_counts_once_as_a_vehicle(spark):
     p = _passages(spark, [("f", i, v, "R1", "R2", 20250303094000, 60.0)
                           for i, v in enumerate(["a", "a", "b", None])])
-    counts = ps.daily_counts(ps.filter_passages(p, _sections(spark)), [dt.date(2025, 3, 3)])
+    counts = ps.daily_counts(ps.filter_passages(p, _sections(spark)), listed_dates(spark, [dt.date(2025, 3, 3)]))
     r = counts.first()
     assert (r.passages, r.vehicles) == (3, 3)
+
+
+def test_stray_far_date_does_not_enlarge_the_plan(spark):
+    stamps = [20250303094000, 99991231094000]
+    p = _passages(spark, [("f", i, "v", "R1", "R2", stamp, 60.0) for i, stamp in enumerate(stamps)])
+    span = date_span(p, "now_date")
+    counts = ps.daily_counts(ps.filter_passages(p, _sections(spark)), span)
+    assert counts.count() == (dt.date(9999, 12, 31) - dt.date(2025, 3, 3)).days + 1
+    assert len(counts._jdf.queryExecution().optimizedPlan().toString()) < 20_000
+    assert ps.daily_counts(p, date_span(p.limit(0), "now_date")).count() == 0

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from roadlens.operators import passages as ps
 from roadlens.plans import travel as X
 from roadlens.plans import travel_sql as Q
 from tests.conftest import data_dir
@@ -43,6 +46,16 @@ def test_section_output_is_ordered_by_date_then_section(spark):
     assert rows == sorted(rows)
 
 
+def test_one_day_report_scans_that_day(spark, capsys):
+    base, day = data_dir("sf0.001"), dt.date(2025, 3, 5)
+    rows, sections = X.load_rows(spark, base), X.load_sections(spark, base)
+    one = ps.filter_passages(rows, sections, [day])
+    one.explain("formatted")
+    pushed = next(x for x in capsys.readouterr().out.splitlines() if "PushedFilters" in x and "now_colct" in x)
+    assert "GreaterThanOrEqual(now_colct_ymdhms,20250305000000)" in pushed
+    assert one.count() == ps.filter_passages(rows, sections).where(ps.F.col("now_date") == day).count() > 0
+
+
 def _rank_ok(values, target, p, n):
     """Some value equal to ``target`` has ascending rank within 0.01 n + 1 of ceil(p n)."""
     import math
