@@ -44,6 +44,18 @@ def intersection_vectors(log: DataFrame, master: DataFrame, legacy_total: bool =
     return cv.slot_vectors(imputed, legacy_total)
 
 
+def labelled_slots(log: DataFrame, master: DataFrame, k: int = 4, legacy_total: bool = False,
+                   seed: int = 10, carried: Sequence[str] = ()) -> DataFrame:
+    """Kept dated half-hours with their k-means label, and the vector columns ``carried``."""
+    if k < 2:
+        raise ValueError("the number of plans k must be at least 2")
+    return im.kmeans_labels(intersection_vectors(log, master, legacy_total), k, seed, carried)
+
+
+def _plan_table(labelled: DataFrame) -> DataFrame:
+    return im.modal_plan(labelled).select("crsrd_id", "day_type", "hour", "minute", "tod")
+
+
 def intersection_plans(log: DataFrame, master: DataFrame, k: int = 4,
                        legacy_total: bool = False, seed: int = 10, reuse: bool = False
                        ) -> tuple[DataFrame, DataFrame]:
@@ -54,14 +66,10 @@ def intersection_plans(log: DataFrame, master: DataFrame, k: int = 4,
     With ``reuse`` (both outputs wanted) the labelled slots are stored once, so
     the model fit is not run twice.
     """
-    if k < 2:
-        raise ValueError("the number of plans k must be at least 2")
-    vectors = intersection_vectors(log, master, legacy_total)
-    labelled = im.kmeans_labels(vectors, k, seed, im.PROFILED)
+    labelled = labelled_slots(log, master, k, legacy_total, seed, im.PROFILED)
     if reuse:
         labelled = materialize(labelled)
-    plan = im.modal_plan(labelled).select("crsrd_id", "day_type", "hour", "minute", "tod")
-    return plan, im.plan_profile(labelled)
+    return _plan_table(labelled), im.plan_profile(labelled)
 
 
 def write_intersection_plans(plan: DataFrame, profile: DataFrame, out_dir: str) -> None:
@@ -187,9 +195,7 @@ def tod_plan_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
 def intersection_tod_plan(spark: SparkSession, base_dir: str, k: int = 4,
                           crsrd_ids: Sequence[int] | None = None) -> DataFrame:
     """Voted k-means plan per intersection, day type and half-hour."""
-    vectors = intersection_vectors(*load_inputs(spark, base_dir, crsrd_ids))
-    return im.modal_plan(im.kmeans_labels(vectors, k)).select(
-        "crsrd_id", "day_type", "hour", "minute", "tod")
+    return _plan_table(labelled_slots(*load_inputs(spark, base_dir, crsrd_ids), k))
 
 
 def intersection_tod_profile(spark: SparkSession, base_dir: str, k: int = 4,
