@@ -133,10 +133,40 @@ def test_lines_are_linked_by_edit_similarity(spark):
     assert got == want and 0 < len(want) < len(lines)
 
 
+def test_similar_lines_share_a_block(spark):
+    """Lines of 12 to 400 words with up to four changed words are linked; blocks mixing several groups too."""
+    rng, lines, group = random.Random(4), [], []
+    for n in (12, 24, 48, 100, 400):
+        for copy in range(12):
+            line = words(n, n).split()
+            for _ in range(copy % 5 if n > 24 else copy % 2):
+                line[rng.randrange(n)] = words(rng.randrange(1 << 30), 1)
+            lines.append(" ".join(line))
+            group.append(n)
+    docs = documents(spark, lines + [words(1000 + i, 20) for i in range(50)])
+    found = line_dedup.document_lines(docs)
+    places = found.select("doc", "position", "line_hash", line_dedup.word_blocks(found["line"]).alias("blocks"))
+    groups = components.connected_components(line_dedup.linked_lines(found, places)).toPandas()
+    component = dict(zip(groups["node"], groups["component"]))
+    hashes = {row.line: row.line_hash for row in found.collect()}
+    of = {line: component.get(hashes[line], hashes[line]) for line in lines}
+    assert len({(g, of[line]) for g, line in zip(group, lines)}) == len(set(of.values())) == 5
+    assert set(component) < {hashes[line] for line in lines}
+
+
+def test_lines_of_one_block_but_several_groups(spark):
+    """Lines that share a block only by chance are still compared with each other."""
+    texts = [(10 * i + j, f"{words(i, 40)} {words(50 + j, 1)}") for i in range(8) for j in range(3)]
+    lines = spark.createDataFrame(texts, "line_hash long, line string").selectExpr("*", "line_hash as doc")
+    places = lines.selectExpr("doc", "line_hash", "array(7L) as blocks")
+    got = components.connected_components(line_dedup.linked_lines(lines, places)).collect()
+    assert {(row.node, row.component) for row in got} == {(10 * i + j, 10 * i) for i in range(8) for j in (1, 2)}
+
+
 def test_lines_keep_one_occurrence(spark):
     shared, other = words(1, 60), words(2, 12)
     short = next(w for w in shared.split() if len(w) == 3)
-    edited = shared.replace(f" {short} ", " of ")  # short words don't change the hash, so the pair must be found
+    edited = shared.replace(f" {short} ", " of ")  # short words don't change the blocks, so the pair must be found
     texts = [f"{shared}\n{words(10, 9)}", f"{other}\n{edited}\nshort", f"  {other.upper()} \n{other}\nshort", words(11, 30)]
     got = line_dedup.deduplicate_lines(documents(spark, texts)).toPandas().set_index("doc_id")
     lines = [line.strip().lower() for text in got["text"] for line in text.split("\n")]
