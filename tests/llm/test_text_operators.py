@@ -167,6 +167,21 @@ def test_lines_of_one_block_but_several_groups(spark):
     assert {(row.node, row.component) for row in got} == {(10 * i + j, 10 * i) for i in range(8) for j in (1, 2)}
 
 
+def test_copies_that_only_resemble_their_original(spark):
+    """Copies edited in different places are tied together by the original, whichever line is compared first."""
+    original = words(1, 60).split()
+    copies = [" ".join("#" * len(w) if i % 7 == k else w for i, w in enumerate(original)) for k in range(7)]
+    chain = [" ".join("+" * len(w) if i < 8 * k else w for i, w in enumerate(words(2, 60).split())) for k in range(7)]
+    for order in (1, -1):
+        texts = [(order * (i + 1), line) for i, line in enumerate([*copies, " ".join(original), *chain])]
+        lines = spark.createDataFrame(texts, "line_hash long, line string").selectExpr("*", "line_hash as doc")
+        places = lines.selectExpr("doc", "line_hash", "array(7L) as blocks")
+        found = components.connected_components(line_dedup.linked_lines(lines, places)).collect()
+        group = {row.node: row.component for row in found}
+        assert [len({group.get(h, h) for h, _ in part}) for part in (texts[:8], texts[8:])] == [1, 1]
+        assert len({group.get(h, h) for h, _ in texts}) == 2
+
+
 def test_lines_keep_one_occurrence(spark):
     shared, other = words(1, 60), words(2, 12)
     short = next(w for w in shared.split() if len(w) == 3)
