@@ -158,6 +158,21 @@ def test_similar_lines_share_a_block(spark):
     assert set(component) < {hashes[line] for line in lines}
 
 
+def test_long_lines_with_many_changed_words_are_linked(spark):
+    rng, texts = random.Random(5), []
+    for n in (200, 400, 1000, 2000):
+        for share in (0.05, 0.1, 0.15):
+            line = words(len(texts), n).split()
+            texts.append(" ".join(line))
+            for place in rng.sample(range(n), int(share * n)):
+                line[place] = words(rng.randrange(1 << 30), 1)
+            texts.append(" ".join(line))
+    found = line_dedup.document_lines(documents(spark, texts))
+    groups = components.connected_components(line_dedup.linked_lines(found, line_dedup.with_blocks(found))).collect()
+    place = {row.line_hash: texts.index(row.line) for row in found.collect()}
+    assert {frozenset((place[r.node], place[r.component])) for r in groups} == {frozenset((i, i + 1)) for i in range(0, len(texts), 2)}
+
+
 def test_lines_of_one_block_but_several_groups(spark):
     """Lines that share a block only by chance are still compared with each other."""
     texts = [(10 * i + j, f"{words(i, 40)} {words(50 + j, 1)}") for i in range(8) for j in range(3)]
