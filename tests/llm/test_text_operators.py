@@ -209,6 +209,16 @@ def test_lines_keep_one_occurrence(spark):
     assert got["removed_lines"].sum() == 3
 
 
+def test_equal_lines_without_five_words_keep_one_occurrence(spark):
+    notice, unspaced, tabbed = "All rights reserved.", "天気がいいので、散歩に行きました。" * 5, words(1, 30).replace(" ", "\t")
+    near = tabbed.replace(tabbed.split("\t")[9], "changed")
+    texts = [f"{words(10 + i, 9)}\n{notice}\n{unspaced}\n}}\n\u00a0\n{near if i else tabbed}" for i in range(4)]
+    got = line_dedup.deduplicate_lines(documents(spark, texts)).collect()
+    lines = [line for row in got for line in row.text.split("\n")]
+    assert [lines.count(x) for x in (notice, unspaced, "}", "\u00a0")] == [1, 1, 4, 4]
+    assert lines.count(tabbed) + lines.count(near) == 1 and sum(row.removed_lines for row in got) == 9
+
+
 @pytest.mark.parametrize("sizes,capacity", [([5, 5, 5, 5], 10), ([9, 9, 9], 10), ([1], 8), ([], 8), (list(range(1, 60)), 64)])
 def test_windows_hold_every_token_once(sizes, capacity):
     windows = packing.pack_windows(sizes, capacity)
