@@ -1,8 +1,8 @@
 """Write pages as WARC archives, and read archives back even when parts are damaged.
 
 The reader checks each record. Where a check fails it looks for the next gzip member
-or version line that starts a valid record, goes on from there, and reports the bytes
-it passed over.
+or version line that starts a valid record, inside a member as well, goes on from there,
+and reports the bytes it passed over.
 """
 
 from __future__ import annotations
@@ -28,9 +28,12 @@ HEAD_END = b"\r\n\r\n"
 PAGE_URN = "urn:page:"
 #: Records with smaller payloads are stored whole even when an equal one exists.
 MIN_REVISIT_BYTES = 1000
+#: Bytes that are decompressed at once where a member is corrupt.
+CHUNK = 1 << 16
 
 RECORD_SCHEMA = ("path string, start long, end long, damaged boolean, record_type string, record_id string, "
-                 "target_uri string, refers_to string, payload_bytes long, payload_digest string, payload binary")
+                 "target_uri string, refers_to string, payload_bytes long, payload_digest string, payload binary, "
+                 "member_start long, member_end long")
 
 
 def _digest(payload: bytes) -> str:
@@ -90,8 +93,11 @@ def _headers(block: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
-def parse_record(data: bytes, start: int) -> tuple[dict, int] | None:
-    """The record at ``start`` of ``data`` and its end, or None if any check fails."""
+def parse_record(data: bytes, start: int, confirmed: bool = False) -> tuple[dict, int] | None:
+    """The record at ``start`` of ``data`` and its end, or None if any check fails.
+
+    With ``confirmed``, a record without a SHA-1 digest of its content fails too.
+    """
     if not VERSION.match(data, start) or (head_end := data.find(HEAD_END, start)) < 0:
         return None
     head = _headers(data[start:head_end])
@@ -115,6 +121,8 @@ def parse_record(data: bytes, start: int) -> tuple[dict, int] | None:
         revisit = record["record_type"] == "revisit"
         size = int(stated) if revisit and stated.isascii() and stated.isdigit() else len(payload)
     digest = head.get("warc-payload-digest", "")
+    if confirmed and not said.startswith("sha1:") and (record["record_type"] == "revisit" or not digest.startswith("sha1:")):
+        return None
     if record["record_type"] != "revisit":
         if digest.startswith("sha1:") and digest != _digest(payload):
             return None
@@ -123,37 +131,73 @@ def parse_record(data: bytes, start: int) -> tuple[dict, int] | None:
                      "payload_digest": base64.b32decode(digest[5:]).hex() if digest.startswith("sha1:") else None}, end + 4
 
 
-def _member(data: bytes, start: int) -> tuple[bytes, int] | None:
-    """The content of the gzip member at ``start`` and its end, or None if it is damaged."""
+def _inflated(data: bytes, start: int) -> tuple[bytes, int | None, bool]:
+    """The content of the gzip member at ``start``, its end, and whether it is corrupt.
+
+    Of a member that is cut off or corrupt, the content is what comes before; the end is None.
+    """
     unzip = zlib.decompressobj(31)
     try:
         content = unzip.decompress(memoryview(data)[start:])
+        return content, len(data) - len(unzip.unused_data) if unzip.eof else None, False
     except zlib.error:
-        return None
-    return (content, len(data) - len(unzip.unused_data)) if unzip.eof else None
+        pass
+    unzip, parts = zlib.decompressobj(31), []
+    for at in range(start, len(data), CHUNK):
+        before = unzip.copy()
+        try:
+            parts.append(unzip.decompress(data[at:at + CHUNK]))
+        except zlib.error:
+            try:
+                for i in range(at, at + CHUNK):
+                    parts.append(before.decompress(data[i:i + 1]))
+            except zlib.error:
+                break
+    return b"".join(parts), None, True
+
+
+def _member_records(data: bytes, start: int) -> tuple[list[dict], int] | None:
+    """The valid records of the gzip member at ``start``, the gaps between them, and where to go on.
+
+    That is the member's end or, if it is damaged, the place where its last valid record ends.
+    In a corrupt member only records that a digest confirms are valid.
+    """
+    content, end, corrupt = _inflated(data, start)
+    rows, at, good = [], 0, 0
+    while at < len(content):
+        found = parse_record(content, at, corrupt)
+        if found is None:
+            later = VERSION.search(content, at + 1)
+            at = later.start() if later else len(content)
+            continue
+        if good < at:
+            rows.append({"damaged": True, "member_start": good, "member_end": at})
+        rows.append(found[0] | {"damaged": False, "member_start": at, "member_end": found[1]})
+        at = good = found[1]
+    if not rows:
+        return ([], end) if end and not content else None
+    if end is None:
+        unzip = zlib.decompressobj(31)
+        unzip.decompress(memoryview(data)[start:], good - 1)  # one less, to stop before what is damaged
+        return rows, len(data) - len(unzip.unconsumed_tail)
+    if good < len(content):
+        rows.append({"damaged": True, "member_start": good, "member_end": len(content)})
+    return rows, end
 
 
 def _next_records(data: bytes, start: int) -> tuple[list[dict], int] | None:
-    """The records of the member, or the plain record, at ``start``, and its end."""
+    """The records and gaps of the member, or the plain record, at ``start``, and where to go on."""
     if data.startswith(MEMBER, start):
-        if (member := _member(data, start)) is None:
-            return None
-        content, end = member
-        records, at = [], 0
-        while at < len(content):
-            if (found := parse_record(content, at)) is None:
-                return None
-            records.append(found[0])
-            at = found[1]
-        return records, end
+        return _member_records(data, start)
     found = parse_record(data, start)
-    return found and ([found[0]], found[1])
+    return found and ([found[0] | {"damaged": False}], found[1])
 
 
 def salvage(data: bytes) -> Iterator[dict]:
     """Yield each valid record of an archive, and each damaged gap, in order.
 
-    The two have start and end in bytes; a gap has ``damaged`` set and nothing else.
+    The two have start and end in bytes; a gap has ``damaged`` set. What lies in a gzip member
+    also has member_start and member_end, its place in the decompressed content.
     """
     at, good = 0, 0
     starts = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
@@ -165,9 +209,9 @@ def salvage(data: bytes) -> Iterator[dict]:
             continue
         if good < at:
             yield {"start": good, "end": at, "damaged": True}
-        records, end = found
-        for record in records:
-            yield record | {"start": at, "end": end, "damaged": False}
+        rows, end = found
+        for row in rows:
+            yield row | {"start": at, "end": end}
         at = good = end
     if good < len(data):
         yield {"start": good, "end": len(data), "damaged": True}
@@ -194,7 +238,8 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
     """Read every valid record of the archive files in ``path``, plain or gzipped.
 
     Returns RECORD_SCHEMA. Rows with ``damaged`` name a file's bytes ``start`` to ``end``
-    that hold no valid record. ``payload_digest`` is a hex SHA-1. A task holds one
+    that hold no valid record, or the part ``member_start`` to ``member_end`` of the
+    decompressed gzip member there. ``payload_digest`` is a hex SHA-1. A task holds one
     archive file at a time (up to 2 GB). ``payloads=False`` leaves the contents out.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")

@@ -23,11 +23,33 @@ def test_damaged_members_are_passed_over():
     broken = bytearray(members[1])
     broken[len(broken) // 2] ^= 0xFF
     data = members[0] + bytes(broken) + members[2] + b"noise" + members[3] + members[4][:-9]
-    assert ids(data) == ["0", "2", "3"]
+    assert ids(data) == ["0", "2", "3", "4"]  # the last member lacks its end, but not a byte of its record
     gaps = [(r["start"], r["end"]) for r in warc.salvage(data) if r["damaged"]]
     second = len(members[0]) + len(broken)
     third = second + len(members[2])
-    assert gaps == [(len(members[0]), second), (third, third + 5), (len(data) - len(members[4]) + 9, len(data))]
+    assert gaps == [(len(members[0]), second), (third, third + 5)]
+    half = members[4][:len(members[4]) // 2]
+    assert [(r["start"], r["end"], r["damaged"]) for r in warc.salvage(half)] == [(0, len(half), True)]
+
+
+def test_damage_inside_a_member_costs_only_the_records_it_hits():
+    parts = records(40)
+    wrong = parts[:3] + [parts[3].replace(b"page 3", b"page X", 1)] + parts[4:]
+    data = gzip.compress(b"".join(wrong)) + gzip.compress(parts[0])
+    assert ids(data) == [str(i) for i in range(40) if i != 3] + ["0"]
+    before = len(b"".join(parts[:3]))
+    assert [(r["member_start"], r["member_end"]) for r in warc.salvage(data) if r["damaged"]] == [(before, before + len(parts[3]))]
+
+    for level in (0, 9):  # stored records can be seen in the archive's own bytes, and must not come twice
+        whole = gzip.compress(b"".join(parts), level)
+        cut = ids(whole[:len(whole) // 2])
+        assert len(cut) > 10 and cut == [str(i) for i in range(len(cut))]
+        corrupt = bytearray(whole)
+        corrupt[-8] ^= 0xFF  # the checksum
+        assert ids(bytes(corrupt) + gzip.compress(parts[0])) == [str(i) for i in range(40)] + ["0"]
+        corrupt = whole[:len(whole) // 2] + b"\xff" * 40 + whole[len(whole) // 2 + 40:]
+        found = ids(corrupt + gzip.compress(parts[0]))
+        assert len(found) > 10 and found[-1] == "0" and len(set(found[:-1])) == len(found) - 1
 
 
 def test_plain_records_with_wrong_length_or_content():
