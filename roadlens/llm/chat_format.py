@@ -95,7 +95,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
 
 
 def read_chats(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """Read the turns back: conv_id, turns (role, text), loss_text and formatted."""
+    """Read the turns back: conv_id, valid, turns (role, text), loss_text and formatted."""
     quote = lambda text: "\\Q" + text + "\\E"
     parts = F.split("formatted", quote(template.turn_end))
     turns = F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda part: F.struct(
@@ -103,14 +103,15 @@ def read_chats(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE)
                                         template.role_end, 1), template).alias("role"),
         unescape_text(F.regexp_replace(part, f"(?s)^.*?{quote(template.role_end)}", ""), template).alias("text")))
     loss = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape_text(s["text"], template))
-    return formatted.select("conv_id", turns.alias("turns"), F.array_join(loss, "").alias("loss_text"), "formatted")
+    return formatted.select("conv_id", "valid", turns.alias("turns"), F.array_join(loss, "").alias("loss_text"), "formatted")
 
 
 def chat_digests(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Format ``turns`` and describe each conversation by what its output gives back.
 
     turns_sha256 is over role, newline, text, newline of each turn; loss_sha256 and
-    loss_chars are over the unescaped text that is trained on.
+    loss_chars are over the unescaped text that is trained on. valid tells whether the
+    template accepts the order of roles.
     """
     chats = format_chats(turns, template)
     back = read_chats(chats, template)
@@ -120,4 +121,4 @@ def chat_digests(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
         F.sha2(joined.cast("binary"), 256).alias("turns_sha256"),
         F.length("loss_text").cast("long").alias("loss_chars"),
         F.sha2(F.col("loss_text").cast("binary"), 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"))
+        F.length("formatted").cast("long").alias("formatted_chars"), "valid")

@@ -264,6 +264,14 @@ def test_chats_come_back_from_the_text(spark):
     assert "</s>" not in back[1].formatted and "[INST]" not in back[1].formatted
 
 
+def test_digests_tell_which_chats_are_ill_ordered(spark):
+    """Made-up turns."""
+    turns = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (2, 0, "user", "a"), (2, 1, "assistant", "b"), (2, 2, "user", "c"),
+             (3, 0, "assistant", "b"), (3, 1, "user", "a")]
+    got = chat_format.chat_digests(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert {row.conv_id: row.valid for row in got} == {1: True, 2: False, 3: False}
+
+
 def test_join_finds_every_link(spark):
     """Groups of edited copies against all pairs; one group spans several blocks."""
     rng = random.Random(7)
