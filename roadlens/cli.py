@@ -1,4 +1,4 @@
-"""Command line for the three jobs: ``python -m roadlens.cli <job> ...``.
+"""Command line for the jobs: ``python -m roadlens.cli <job> ...``.
 
 Inputs are given as paths; ``.csv`` files are read by header name, ``.xlsx``
 workbooks (passages only) through the workbook reader, anything else as
@@ -10,6 +10,7 @@ Parquet.
   travel-report       --passages P --out DIR (--sections P | --section FROM-TO ...)
                       [--date YYYYMMDD ...] [--spot READER ...] [--start HHMMSS]
                       [--end HHMMSS] [--code N]
+  load-archive        --archive DIR --tables DIR [--load-id NAME]
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from roadlens.operators import passages as ps
 from roadlens.operators.direction_profiles import parse_direction_counts
 from roadlens.plans import group, intersection, travel
 from roadlens.sources import files, schemas
+from roadlens.sources.archive import load_archive
 from roadlens.session import build_session
 
 
@@ -72,6 +74,11 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None) ->
     e3.add_argument("--end", type=int, default=ps.WINDOW_END)
     e3.add_argument("--code", type=int, default=ps.KEPT_CODE)
 
+    load = jobs.add_parser("load-archive")
+    load.add_argument("--archive", required=True)
+    load.add_argument("--tables", required=True)
+    load.add_argument("--load-id", default="archive")
+
     args = parser.parse_args(argv)
     spark = spark or build_session(f"roadlens {args.job}")
 
@@ -89,6 +96,8 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None) ->
         membership = _read(spark, args.membership, schemas.CRSRD_SA)
         plans = group.group_plans(parse_direction_counts(counts), membership, args.max_tod)
         group.write_group_plans(plans, args.out)
+    elif args.job == "load-archive":
+        load_archive(spark, args.archive, args.tables, args.load_id)
     else:
         if not args.sections and not args.section:
             parser.error("travel-report needs --sections or --section")

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import glob
+import os
 import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from roadlens import cli
 from roadlens.operators import camera_log as cl
 from roadlens.plans import group, intersection
 from roadlens.sources import files
+from roadlens.sources.archive import delivered
 from roadlens.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -110,6 +113,27 @@ def test_reloading_a_workbook_adds_no_rows(spark, scratch_dir):
     assert spark.read.parquet(out).count() == 1
 
 
+def test_archive_loads_once_however_often(spark, scratch_dir):
+    # Made-up exports: decimals, a gap, a stamp with slashes; two workbooks of one name.
+    archive, tables = f"{scratch_dir}/in", f"{scratch_dir}/tables"
+    for folder in ("cctv_log", "traffic_input", "rse_passages/north", "rse_passages/south"):
+        os.makedirs(f"{archive}/{folder}")
+    _write(f"{archive}/cctv_log/a.csv", "CCTV_ID,REG_DT,GO_CAR,LEFT_BUS\nSC1,2025-03-03 08:00:00,5.0,\nSC1,2025/03/03 08:05,2.0,1.0\n")
+    _write(f"{archive}/traffic_input/a.csv", "reg_dt,crsrd_id,dir,trf\n2025-03-03 08:00:00,7,E,3.0\n2025-03-03 08:00:00,7,E,3.0\n,7,E,4.0\n")
+    row = ["2025-03-03 09:31:00", "A1", "RSE0001", "RSE0002", 20250303092000, 20250303093000, 600.0, 1305]
+    for place in ("north", "south"):
+        _xlsx(f"{archive}/rse_passages/{place}/day1.xlsx", [HEADER, row])
+    for _ in range(2):
+        cli.run(["load-archive", "--archive", archive, "--tables", tables], spark)
+    found = {(r.feed, str(r.date)): (r.rows, r.total) for r in delivered(spark, tables).collect()}
+    assert found == {("cctv_log", "2025-03-03"): (1, 5.0), ("cctv_log", "None"): (1, 3.0),
+                     ("traffic_input", "2025-03-03"): (2, 6.0), ("traffic_input", "None"): (1, 4.0),
+                     ("rse_passages", "2025-03-03"): (2, 1200.0)}
+    rejected = spark.read.parquet(f"{tables}/quarantine/cctv_log").first()
+    assert (rejected.reg_text, rejected.reason) == ("2025/03/03 08:05", "reg_dt missing")
+    assert {r.src_file for r in spark.read.parquet(f"{tables}/rse_passages").collect()} == {"north/day1.xlsx", "south/day1.xlsx"}
+
+
 def test_group_plan_file_has_bom_header_and_order(spark, scratch_dir):
     out = f"{scratch_dir}/plans"
     plans = group.group_plans(group.load_counts(spark, data_dir("sf0.01")),
