@@ -15,6 +15,7 @@ from array import array
 from functools import lru_cache
 from itertools import accumulate
 from operator import sub
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from roadlens.llm.tables import corpus_table
 TOKENIZER_NAME = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
 #: Pieces whose counts a Python worker keeps before it starts afresh.
-CACHED_PIECES = 500_000
+CACHED_PIECES = 1_000_000
 #: Letters by whose ends tokens are looked up.
 ENDING = 3
 #: White space as the tokenizer has it; Python counts some control characters too.
@@ -41,6 +42,13 @@ COMMON = re.compile(r"[\x00-ɏЀ-џ‐-‧]*")
 SPACE_RUN = re.compile(rf"[{SPACE}]{{2,}}(?=[^{SPACE}])")
 
 
+def byte_letters() -> dict[int, int]:
+    """The letter that a byte-level vocabulary writes for each byte: the byte's own if it is visible, else one beyond them."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = sorted(set(range(256)).difference(visible))
+    return {byte: byte for byte in visible} | {byte: 256 + i for i, byte in enumerate(hidden)}
+
+
 class PrefixCounter:
     """Token counts of all prefixes of texts, for the byte-level BPE tokenizer in the file ``path``."""
 
@@ -50,7 +58,6 @@ class PrefixCounter:
         self.tokenizer = Tokenizer.from_file(path)
         if not isinstance(self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel) or self.tokenizer.normalizer:
             raise ValueError(f"not a plain byte-level tokenizer: {path}")
-        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         special = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
         vocabulary = set(self.tokenizer.get_vocab(with_added_tokens=False))
         # how long the tokens are that end in the same few letters, longest first
@@ -62,6 +69,7 @@ class PrefixCounter:
         self.vocabulary, self.lengths = vocabulary, {end: sorted(found, reverse=True) for end, found in lengths.items()}
         self.shorter = range(ENDING - 1, 0, -1)
         self.special = re.compile("|".join(re.escape(s) for s in sorted(special, key=len, reverse=True)) or r"(?!)")
+        self.letters = byte_letters()
         self.follows = lru_cache(1 << 20)(self._follows)
         self.known: dict[str, bytes] = {}
 
@@ -69,42 +77,47 @@ class PrefixCounter:
         """Whether the tokenizer leaves ``token`` whole after the token ``before`` (empty: at a piece's start)."""
         return [t.value for t in self.tokenizer.model.tokenize(before + token)] == [t for t in (before, token) if t]
 
-    def _piece_counts(self, piece: str) -> list[int]:
-        """The number of tokens of each prefix of ``piece``, from the empty one on."""
-        (letters, _), = self.as_bytes.pre_tokenize_str(piece)  # a letter per byte
-        last, counts, vocabulary, follows = [""], [0], self.vocabulary, self.follows
-        for end in range(1, len(letters) + 1):
-            for length in self.lengths.get(letters[max(0, end - ENDING):end], self.shorter):
-                if length <= end and (token := letters[end - length:end]) in vocabulary and follows(last[end - length], token):
-                    last.append(token)
-                    counts.append(counts[end - length] + 1)
-                    break
-        if len(letters) > len(piece):
-            counts = [counts[i] for i in accumulate([len(c.encode()) for c in piece], initial=0)]
-        if piece in ("'re", "'ve", "'ll"):  # without its last letter this is no contraction but two pieces
-            counts[2] = 2
-        return counts
+    def _learn(self, pieces: set[str]) -> None:
+        """Find how the count changes with each character of ``pieces``, and keep it as 32-bit numbers.
 
-    def _piece_steps(self, piece: str) -> bytes:
-        counts = self._piece_counts(piece)
-        return array("i", map(sub, counts[1:], counts)).tobytes()
+        In order, a piece takes over what the one before it found for the letters that they share.
+        """
+        vocabulary, follows, lengths, shorter = self.vocabulary, self.follows, self.lengths, self.shorter
+        before, last, counts = "", [""], [0]
+        coded = sorted((piece.encode().decode("latin-1").translate(self.letters), piece) for piece in pieces)
+        for letters, piece in coded:
+            same = len(commonprefix((before, letters)))
+            del last[same + 1:], counts[same + 1:]
+            for end in range(same + 1, len(letters) + 1):
+                for length in lengths.get(letters[end - ENDING if end > ENDING else 0:end], shorter):
+                    if length <= end and (token := letters[end - length:end]) in vocabulary and follows(last[end - length], token):
+                        last.append(token)
+                        counts.append(counts[end - length] + 1)
+                        break
+            before, found = letters, counts
+            if len(letters) > len(piece):
+                found = [counts[i] for i in accumulate([len(c.encode()) for c in piece], initial=0)]
+            if piece in ("'re", "'ve", "'ll"):  # without its last letter this is no contraction but two pieces
+                found = [0, 1, 2, counts[3]]
+            self.known[piece] = array("i", map(sub, found[1:], found)).tobytes()
+
+    def _pieces(self, text: str) -> list[str]:
+        """The pieces of a text without special tokens."""
+        if COMMON.fullmatch(text):
+            return PIECES.findall(text)
+        return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
     def _steps(self, pieces: list[str]) -> bytes:
-        """How the count changes with each character of ``pieces``, as 32-bit numbers."""
+        """How the count changes with each character of ``pieces``."""
         known = self.known
-        if len(known) > CACHED_PIECES:
-            known.clear()
-        for piece in set(pieces).difference(known):
-            known[piece] = self._piece_steps(piece)
-        return b"".join([known[piece] for piece in pieces])
-
-    def _plain_counts(self, text: str) -> np.ndarray:
-        """The counts of all prefixes of a text without special tokens."""
-        if COMMON.fullmatch(text):
-            pieces = PIECES.findall(text)
-        else:
-            pieces = [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-            # characters of several bytes may be listed more than once
+        try:
+            return b"".join([known[piece] for piece in pieces])
+        except KeyError:
+            self._learn(set(pieces).difference(known))
+            return b"".join([known[piece] for piece in pieces])
+
+    def _plain_counts(self, text: str, pieces: list[str]) -> np.ndarray:
+        """The counts of all prefixes of a text without special tokens, made of ``pieces``."""
         counts = np.zeros(len(text) + 1, np.int32)
         np.cumsum(np.frombuffer(self._steps(pieces), np.int32), out=counts[1:])
         for run in SPACE_RUN.finditer(text):
@@ -118,11 +131,21 @@ class PrefixCounter:
         """
         parts, start, before = [], 0, 0
         for special in self.special.finditer(text):
-            part = self._plain_counts(text[start:special.end() - 1]) + before
+            ordinary = text[start:special.end() - 1]
+            part = self._plain_counts(ordinary, self._pieces(ordinary)) + before
             parts.append(part)
             before, start = int(part[special.start() - start]) + 1, special.end()
-        parts.append(self._plain_counts(text[start:]) + before)
-        return np.concatenate(parts) if len(parts) > 1 else parts[0]
+        parts.append(self._plain_counts(text[start:], self._pieces(text[start:])) + before)
+        return np.concatenate(parts)
+
+    def counts_of(self, texts: list[str]) -> list[np.ndarray]:
+        """The same for many texts, whose pieces are learnt together."""
+        if len(self.known) > CACHED_PIECES:
+            self.known.clear()
+        split = [self._pieces(text) for text in texts]
+        self._learn(set().union(*split).difference(self.known))
+        return [self.counts(text) if self.special.search(text) else self._plain_counts(text, pieces)
+                for text, pieces in zip(texts, split)]
 
 
 @lru_cache(maxsize=1)
@@ -146,7 +169,7 @@ def with_prefix_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
         counter = prefix_counter(tokenizer)
 
         def add(texts: list[str]) -> list[pa.Array]:
-            counts = [counter.counts(text) for text in texts]
+            counts = counter.counts_of(texts)
             offsets = np.cumsum([0, *map(len, counts)], dtype=np.int32)
             return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(counts)))]
 
