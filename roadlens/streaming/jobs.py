@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadlens.functions.calendar import slot_fields
 from roadlens.operators import camera_log as cl
 from roadlens.operators import camera_volumes as cv
 from roadlens.operators import direction_profiles as dp
 from roadlens.operators import passages as ps
-from roadlens.streaming.landing import land_new_keys, latest_versions, write_batch_versions
+from roadlens.streaming.landing import land_new_keys, latest_versions, read_landed, write_batch_versions
 
 SLOT_KEYS = ["crsrd_id", "cctv_id", "date", "day_type", "hour", "minute"]
 
@@ -43,47 +42,41 @@ def start_camera_slot_volumes(log_stream: DataFrame, master: DataFrame, out_dir:
     """Half-hour through / left volumes per camera, with a lateness bound on load time.
 
     A row is late when it was loaded more than ``lateness_minutes`` after the end
-    of its slot; late rows go to ``out_dir/late`` with their lateness. On-time
-    rows feed a stateful aggregation whose watermark (slot start minus slot
-    length plus the bound) drops state for slots that can no longer change.
-    ``out_dir/updates`` keeps every slot's current value (read it with
-    :func:`read_camera_slot_volumes`); ``out_dir/final`` receives each slot once,
-    when the watermark closes it.
+    of its slot; late rows go to ``out_dir/late`` with their lateness. Each batch
+    adds its sums per slot to ``out_dir/volumes`` (read them with
+    :func:`read_camera_slot_volumes`). A slot can't change any more once rows loaded
+    after its bound have arrived; it is then written to ``out_dir/final``, once. Only load times
+    decide that, so a camera whose clock runs ahead closes no slot early.
     """
-    bound = minutes + lateness_minutes
-    start = _slot_start("reg_dt", minutes)
-    rows = (log_stream.withColumn("slot_start", start)
-            .withColumn("lateness_s", F.timestamp_diff(
-                "SECOND", F.col("slot_start") + F.expr(f"INTERVAL {minutes} MINUTES"),
-                F.col("ins_dt")))
-            .withColumn("late", F.col("ins_dt") > F.col("slot_start") + F.expr(
-                f"INTERVAL {bound} MINUTES")))
-    late = rows.where("late").drop("late")
-    late_q = _run(late.writeStream.format("parquet").option("path", f"{out_dir}/late")
-                  .option("checkpointLocation", f"{checkpoint_dir}/late"), trigger_once)
-    on_time = rows.where(~F.col("late")).select(
-        "cctv_id", "slot_start", F.col("slot_start").cast("timestamp").alias("event_time"),
-        *slot_fields("reg_dt", minutes),
-        cv._sum_present(cv.THROUGH_COLUMNS).alias("go"),
-        cv._sum_present(cv.LEFT_COLUMNS).alias("left"))
-    cams = master.select("cctv_id", "crsrd_id")
-    agg = (on_time.join(cams, "cctv_id").withWatermark("event_time", f"{bound} minutes")
-           .groupBy("event_time", *SLOT_KEYS)
-           .agg(F.sum("go").alias("go_trf"), F.sum("left").alias("left_trf")))
-    agg_q = _run(agg.writeStream.outputMode("update")
-                 .foreachBatch(lambda df, b: write_batch_versions(
-                     df.drop("event_time"), f"{out_dir}/updates", b))
-                 .option("checkpointLocation", f"{checkpoint_dir}/agg"), trigger_once)
-    # The same aggregation in append mode: each slot is written once, when the
-    # watermark has passed it and it can no longer change.
-    final_q = _run(agg.drop("event_time").writeStream.outputMode("append").format("parquet")
-                   .option("path", f"{out_dir}/final")
-                   .option("checkpointLocation", f"{checkpoint_dir}/final"), trigger_once)
-    return [late_q, agg_q, final_q]
+    bound = F.expr(f"INTERVAL {minutes + lateness_minutes} MINUTES")
+    spark = log_stream.sparkSession
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("slot_start", _slot_start("reg_dt", minutes)).persist()
+        late = F.col("ins_dt") > F.col("slot_start") + bound
+        lateness = F.timestamp_diff("SECOND", F.col("slot_start") + F.expr(f"INTERVAL {minutes} MINUTES"), F.col("ins_dt"))
+        write_batch_versions(rows.where(late).withColumn("lateness_s", lateness), f"{out_dir}/late", batch_id)
+        write_batch_versions(cv.camera_slot_volumes(rows.where(~late), master, minutes), f"{out_dir}/volumes", batch_id)
+        write_batch_versions(rows.agg(F.max("ins_dt").alias("loaded")), f"{out_dir}/loaded", batch_id)
+        rows.unpersist()
+
+        until = read_landed(spark, f"{out_dir}/loaded", "loaded timestamp_ntz").where(F.col("batch_id") <= batch_id).agg(
+            F.max(F.when(F.col("batch_id") < batch_id, F.col("loaded"))).alias("before"), F.max("loaded").alias("now"))
+        closes = F.timestamp_add("MINUTE", F.col("hour") * 60 + F.col("minute"), F.col("date").cast("timestamp_ntz")) + bound
+        slots = read_camera_slot_volumes(spark, out_dir, batch_id).join(F.broadcast(until))  # a single row
+        write_batch_versions(slots.where((closes < F.col("now")) & (F.col("before").isNull() | (closes >= F.col("before"))))
+                             .drop("before", "now"), f"{out_dir}/final", batch_id)
+
+    return [_run(log_stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_dir), trigger_once)]
 
 
-def read_camera_slot_volumes(spark, out_dir: str) -> DataFrame:
-    return latest_versions(spark, f"{out_dir}/updates", SLOT_KEYS, ["go_trf", "left_trf"])
+def read_camera_slot_volumes(spark, out_dir: str, last_batch: int | None = None) -> DataFrame:
+    """Current volumes of every slot, or those up to a batch."""
+    sums = read_landed(spark, f"{out_dir}/volumes", "crsrd_id long, cctv_id string, date date, day_type int, hour int, minute int, "
+                       "go_trf long, left_trf long")
+    if last_batch is not None:
+        sums = sums.where(F.col("batch_id") <= last_batch)
+    return sums.groupBy(*SLOT_KEYS).agg(F.sum("go_trf").alias("go_trf"), F.sum("left_trf").alias("left_trf"))
 
 
 # ------------------------------------------------- camera log upsert
@@ -126,7 +119,8 @@ def start_direction_volumes(counts_stream: DataFrame, out_dir: str, checkpoint_d
 
 
 def read_direction_volumes(spark, out_dir: str) -> DataFrame:
-    return latest_versions(spark, f"{out_dir}/updates", HOURLY_KEYS, ["volume"])
+    landed = read_landed(spark, f"{out_dir}/updates", "crsrd_id long, dir string, date date, day_type int, hour int, volume long")
+    return latest_versions(landed, HOURLY_KEYS, ["volume"])
 
 
 # ------------------------------------------------- reader detections
@@ -138,8 +132,8 @@ def _detections(passages_stream: DataFrame) -> DataFrame:
 
 def start_unique_detections(passages_stream: DataFrame, out_dir: str, checkpoint_dir: str,
                             trigger_once: bool = True) -> list[StreamingQuery]:
-    """Land each workbook row once (a row loaded twice is the same row), by detection date."""
-    rows = _detections(passages_stream)
+    """Land each workbook row with a valid detection date once (a row loaded twice is the same row)."""
+    rows = ps.typed_passages(passages_stream).where(F.col("now_date").isNotNull())
     q = (rows.writeStream
          .foreachBatch(lambda df, b: land_new_keys(
              df, f"{out_dir}/rows", ["now_date", "src_file", "src_row"], [], "now_date", b))
@@ -149,7 +143,7 @@ def start_unique_detections(passages_stream: DataFrame, out_dir: str, checkpoint
 
 def read_reader_vehicles(spark, out_dir: str) -> DataFrame:
     """Detections and exact distinct vehicles per reader and date from the landed rows."""
-    rows = spark.read.parquet(f"{out_dir}/rows")
+    rows = read_landed(spark, f"{out_dir}/rows", "now_date date, rse_id string, obe_id string")
     return rows.groupBy(F.col("now_date").alias("date"), "rse_id").agg(
         F.count(F.lit(1)).alias("passages"), F.count_distinct("obe_id").alias("vehicles"))
 
@@ -187,7 +181,7 @@ def start_section_travel(passages_stream: DataFrame, sections: DataFrame, out_di
 
 def read_section_travel(spark, out_dir: str) -> DataFrame:
     """Quarter-hour passages, distinct vehicles and mean travel time per section."""
-    rows = spark.read.parquet(f"{out_dir}/rows")
+    rows = read_landed(spark, f"{out_dir}/rows", "sect_nm string, window_start timestamp_ntz, obe_id string, trvl_tm double")
     return rows.groupBy("sect_nm", "window_start").agg(
         F.count(F.lit(1)).alias("passages"), F.count_distinct("obe_id").alias("vehicles"),
         F.avg("trvl_tm").alias("mean_tt"))
@@ -209,8 +203,8 @@ def start_first_passages(passages_stream: DataFrame, sections: DataFrame, out_di
 
 
 def read_first_passages(spark, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/first").select(
-        "now_date", "obe_id", "sect_nm", "trvl_tm", "src_file", "src_row")
+    return read_landed(spark, f"{out_dir}/first", "now_date date, obe_id string, sect_nm string, trvl_tm double, src_file string, "
+                       "src_row long").drop("batch_id")
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

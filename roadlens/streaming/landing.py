@@ -8,19 +8,24 @@ replaces what a stopped attempt left and never doubles it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.session import materialize
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def read_landed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows landed at ``path`` with their batch_id; none if nothing was landed yet."""
+    schema = f"{schema}, batch_id long"
     try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def write_batch_versions(df: DataFrame, path: str, batch_id: int) -> None:
@@ -30,12 +35,10 @@ def write_batch_versions(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def latest_versions(spark: SparkSession, path: str, keys: Sequence[str],
-                    values: Sequence[str]) -> DataFrame:
+def latest_versions(landed: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """For update-mode output: per key, the values of the highest batch that emitted it."""
-    df = spark.read.parquet(path)
     latest = F.max(F.struct("batch_id", *values)).alias("v")
-    return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}") for c in values])
+    return landed.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}") for c in values])
 
 
 def land_new_keys(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[str],
@@ -50,18 +53,15 @@ def land_new_keys(batch: DataFrame, path: str, keys: Sequence[str], order: Seque
     first = F.min(F.struct(*order, *[c for c in batch.columns if c not in (*keys, *order)]))
     reduced = batch.groupBy(*keys).agg(first.alias("r")).select(*keys, "r.*")
     reduced = reduced.select(*batch.columns)
-    if _exists(spark, path):
-        touched = [r[0] for r in reduced.select(partition).distinct().collect()]
-        seen = (spark.read.parquet(path)
-                .where(F.col(partition).isin(touched) & (F.col("batch_id") != batch_id))
-                .select(*[F.col(k).alias(f"_seen_{k}") for k in keys]))
-        # Keys compare null-safely: a null vehicle id is one vehicle.
-        same = [F.col(k).eqNullSafe(F.col(f"_seen_{k}")) for k in keys]
-        cond = same[0]
-        for c in same[1:]:
-            cond = cond & c
-        # Cut the lineage to the folder being written before writing into it.
-        reduced = materialize(reduced.join(seen, cond, "left_anti"))
+    touched = [r[0] for r in reduced.select(partition).distinct().collect()]
+    kinds = dict(batch.dtypes)
+    seen = (read_landed(spark, path, ", ".join(f"{k} {kinds[k]}" for k in dict.fromkeys([*keys, partition])))
+            .where(F.col(partition).isin(touched) & (F.col("batch_id") != batch_id))
+            .select(*[F.col(k).alias(f"_seen_{k}") for k in keys]))
+    # Keys compare null-safely: a null vehicle id is one vehicle.
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_seen_{k}")) for k in keys])
+    # Cut the lineage to the folder being written before writing into it.
+    reduced = materialize(reduced.join(seen, same, "left_anti"))
     (reduced.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition, "batch_id").parquet(path))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -71,11 +73,17 @@ def _same(got, want, keys):
 
 def test_camera_slot_volumes_stream(spark, scratch_dir):
     stream, files, deliver = _feed(spark, "cctv_log", ["ins_dt"], scratch_dir)
+    # Made up for the test: the first reading's clock runs ten days ahead.
+    first = pq.read_table(files[0])
+    ahead = pc.add(first["reg_dt"].slice(0, 1), dt.timedelta(days=10)).cast(first["reg_dt"].type)
+    changed = pa.chunked_array([*ahead.chunks, *first["reg_dt"].slice(1).chunks])
+    pq.write_table(first.set_column(first.column_names.index("reg_dt"), "reg_dt", changed), files[0])
+    os.utime(files[0], (1_700_000_000, 1_700_000_000))  # still the first to arrive
     master = read_table(spark, data_dir(BASE), "cctv_master")
     out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
     _run_twice(lambda s: jobs.start_camera_slot_volumes(s, master, out, ckpt),
                stream, files, deliver)
-    log = read_table(spark, data_dir(BASE), "cctv_log")
+    log = spark.read.schema(TABLE_SCHEMAS["cctv_log"]).parquet(*files)
     slot_end = F.make_timestamp_ntz(F.year("reg_dt"), F.month("reg_dt"), F.dayofmonth("reg_dt"),
                                     F.hour("reg_dt"), (F.floor(F.minute("reg_dt") / 30) * 30)
                                     .cast("int"), F.lit(0)) + F.expr("INTERVAL 30 MINUTES")
@@ -84,8 +92,8 @@ def test_camera_slot_volumes_stream(spark, scratch_dir):
     current = jobs.read_camera_slot_volumes(spark, out)
     _same(current, want, ["cctv_id", "date", "hour", "minute"])
     assert spark.read.parquet(f"{out}/late").count() == log.where(late).count()
-    # Slots closed by the watermark were emitted once, with their final values.
-    final = spark.read.parquet(f"{out}/final").drop("event_time")
+    # Slots that can't change any more were emitted once, with their final values.
+    final = spark.read.parquet(f"{out}/final")
     keys = ["cctv_id", "date", "hour", "minute"]
     assert final.count() > 0 and final.count() == final.select(*keys).distinct().count()
     assert final.join(current, [*keys, "go_trf", "left_trf"], "left_anti").count() == 0
@@ -164,3 +172,19 @@ def test_detection_streams(spark, scratch_dir, kind):
         want = whole.groupBy(F.col("now_date").alias("date"), "rse_id").agg(
             F.count(F.lit(1)).alias("passages"), F.count_distinct("obe_id").alias("vehicles"))
         _same(jobs.read_reader_vehicles(spark, out), want, ["date", "rse_id"])
+
+
+def test_streams_without_kept_rows_give_empty_tables(spark, scratch_dir):
+    sections = read_table(spark, data_dir(BASE), "rse_sections")
+    source = f"{scratch_dir}/source"
+    whole = read_table(spark, data_dir(BASE), "rse_passages")
+    whole.limit(5).withColumn("now_colct_ymdhms", F.lit(None).cast("long")).write.parquet(source)
+    stream = spark.readStream.schema(TABLE_SCHEMAS["rse_passages"]).parquet(source)
+    out = f"{scratch_dir}/out"
+    jobs.await_all([*jobs.start_section_travel(stream, sections, f"{out}/a", f"{out}/ckpt_a"),
+                    *jobs.start_first_passages(stream, sections, f"{out}/b", f"{out}/ckpt_b"),
+                    *jobs.start_unique_detections(stream, f"{out}/c", f"{out}/ckpt_c")])
+    assert jobs.read_section_travel(spark, f"{out}/a").count() == 0
+    assert jobs.read_first_passages(spark, f"{out}/b").count() == 0
+    assert jobs.read_reader_vehicles(spark, f"{out}/c").count() == 0
+    assert jobs.read_reader_vehicles(spark, f"{out}/never").count() == 0
