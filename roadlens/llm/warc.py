@@ -28,8 +28,10 @@ HEAD_END = b"\r\n\r\n"
 PAGE_URN = "urn:page:"
 #: Records with smaller payloads are stored whole even when an equal one exists.
 MIN_REVISIT_BYTES = 1000
-#: Bytes that are decompressed at once where a member is corrupt.
+#: Bytes that are decompressed at once.
 CHUNK = 1 << 16
+#: Records of an archive file; a reader holds one file at a time.
+FILE_RECORDS = 20_000
 
 RECORD_SCHEMA = ("path string, start long, end long, damaged boolean, record_type string, record_id string, "
                  "target_uri string, refers_to string, payload_bytes long, payload_digest string, payload binary, "
@@ -85,7 +87,8 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REVISIT
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     members = rows.mapInPandas(lambda batches: _members(batches, date), "member binary")
     # a text row may hold any bytes; each member's last byte, a zero, is written as the row's end
-    members.select(F.col("member").cast("string")).write.option("lineSep", "\x00").text(path)
+    members.select(F.col("member").cast("string")).write.option("lineSep", "\x00").option(
+        "maxRecordsPerFile", FILE_RECORDS).text(path)
 
 
 def _headers(block: bytes) -> dict[str, str]:
@@ -136,10 +139,14 @@ def _inflated(data: bytes, start: int) -> tuple[bytes, int | None, bool]:
 
     Of a member that is cut off or corrupt, the content is what comes before; the end is None.
     """
-    unzip = zlib.decompressobj(31)
+    unzip, parts = zlib.decompressobj(31), []
     try:
-        content = unzip.decompress(memoryview(data)[start:])
-        return content, len(data) - len(unzip.unused_data) if unzip.eof else None, False
+        # in steps, as the decompressor copies what follows the member
+        for at in range(start, len(data), CHUNK):
+            parts.append(unzip.decompress(memoryview(data)[at:at + CHUNK]))
+            if unzip.eof:
+                return b"".join(parts), min(at + CHUNK, len(data)) - len(unzip.unused_data), False
+        return b"".join(parts), None, False
     except zlib.error:
         pass
     unzip, parts = zlib.decompressobj(31), []

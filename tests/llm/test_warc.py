@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import time
 
 from roadlens.llm import warc
 
@@ -76,3 +77,16 @@ def test_pages_round_trip(spark, scratch_dir):
 def test_no_pages(spark, scratch_dir):
     warc.write_warc(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch_dir}/none")
     assert warc.read_warc(spark, f"{scratch_dir}/none").count() == 0
+
+
+def test_reading_time_grows_with_the_file():
+    record = gzip.compress(warc.warc_record("urn:page:1", "http://a.example/", b"x" * 500, "2025-01-01T00:00:00Z"), mtime=0)
+
+    def seconds(copies: int) -> float:
+        data, start = record * copies, time.process_time()
+        assert sum(not row["damaged"] for row in warc.salvage(data)) == copies
+        return time.process_time() - start
+
+    seconds(100)
+    # eight times the records; copying the rest of the file for each would take about 64 times as long
+    assert seconds(40_000) < 20 * seconds(5_000)
