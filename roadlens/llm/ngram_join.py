@@ -1,9 +1,8 @@
 """Join documents whose word 5-grams have a Jaccard similarity of 0.8 or more.
 
-Candidates come from a MinHash LSH forest: each tree holds documents by a sequence of
-minimum hashes, and documents that share a prefix meet. Prefixes start at full length and
-are shortened until pairs at the threshold are found with the target probability. All
-pairs of the documents that meet are then compared exactly.
+Candidates come from MinHash bands: documents that share a sequence of minimum hashes in one of
+several trees meet. The sequence is as long as still finds pairs at the threshold with the target
+probability. All pairs of the documents that meet are then compared exactly.
 """
 
 from __future__ import annotations
