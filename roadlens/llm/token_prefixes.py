@@ -33,11 +33,11 @@ CACHED_PIECES = 1_000_000
 #: Letters by whose ends tokens are looked up.
 ENDING = 3
 #: White space as the tokenizer has it; Python counts some control characters too.
-SPACE = r"\t-\r \x85\xa0  -     　"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: How byte-level BPE splits a text into pieces.
 PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Characters outside these may be letters for one library and unknown to the other.
-COMMON = re.compile(r"[\x00-ɏЀ-џ‐-‧]*")
+COMMON = re.compile(r"[\x00-\u024f\u0400-\u045f\u2010-\u2027]*")
 #: White space before a word: its last character goes with the word, unless the text ends there.
 SPACE_RUN = re.compile(rf"[{SPACE}]{{2,}}(?=[^{SPACE}])")
 
