@@ -9,6 +9,8 @@ from roadlens.session import materialize
 
 #: Tables of at most so many narrow rows are sent to every executor; larger ones are shuffled.
 BROADCAST_ROWS = 1_000_000
+#: Links that one task goes through.
+TASK_LINKS = 500_000
 
 
 def small_side(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -23,6 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     component. Links to oneself, repeated links and either direction are fine. Each round ties
     every node to the least of its neighbours, first for the larger neighbours and then for the
     smaller ones, until nothing changes; the rounds grow with the logarithm of the diameter.
+    The number of tasks follows that of the links, so few links need no shuffle at all.
     """
     larger_first = lambda df: (df.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                                .where("a > b").distinct())
@@ -30,14 +33,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(larger_first(links))
     before, now = None, state(edges)
     while now != before and now[0]:
-        both = edges.union(edges.select("b", "a"))
+        tasks = -(-now[0] // TASK_LINKS)
+        edges = edges.coalesce(tasks)
+        both = edges.union(edges.select("b", "a")).coalesce(tasks)
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
         large = edges.select(F.col("b").alias("a"), F.col("a").alias("other")).join(least, "a")
         tied = large.select(F.col("other").alias("a"), F.col("low").alias("b")).union(
-            least.select("a", F.col("low").alias("b"))).where("a > b").distinct()
+            least.select("a", F.col("low").alias("b"))).coalesce(tasks).where("a > b").distinct()
         least = tied.groupBy("a").agg(F.min("b").alias("low"))
         small = tied.join(least, "a")
         edges = materialize(larger_first(
-            small.select(F.col("b").alias("a"), F.col("low").alias("b")).union(small.select("a", F.col("low").alias("b")))))
+            small.select(F.col("b").alias("a"), F.col("low").alias("b")).union(
+                small.select("a", F.col("low").alias("b"))).coalesce(tasks)))
         before, now = now, state(edges)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
