@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from roadlens.functions.numeric import silhouette_band
 from roadlens.operators import camera_volumes as cv
 from roadlens.operators import intersection_models as im
-from roadlens.session import materialize
+from roadlens.session import materialize, new_run_dir
+from roadlens.sources.profile_files import read_profile_files, write_profile_files
 from roadlens.sources.tables import read_table
 
 
@@ -73,7 +74,7 @@ def intersection_plans(log: DataFrame, master: DataFrame, k: int = 4,
 
 
 def write_intersection_plans(plan: DataFrame, profile: DataFrame, out_dir: str) -> None:
-    """One plan file and one profile file per intersection, with a header.
+    """One plan file and one profile file per intersection, with a header, and the profile as a wide file in ``wide``.
 
     Rewrites only the intersections present (dynamic partition overwrite), so a
     rerun replaces their files and never appends.
@@ -84,6 +85,7 @@ def write_intersection_plans(plan: DataFrame, profile: DataFrame, out_dir: str)
         (df.repartition("crsrd_id").sortWithinPartitions("crsrd_id", *order)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("header", "true").partitionBy("crsrd_id").csv(f"{out}/{name}"))
+    write_profile_files(profile, f"{out}/wide")
 
 
 def run_intersection_plans(spark: SparkSession, base_dir: str, out_dir: str, k: int = 4,
@@ -172,6 +174,13 @@ def plan_turning_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return im.plan_profile(_ranked(spark, base_dir))
 
 
+def plan_profile_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the profile of the volume-band labels as one wide file per intersection, and read the files back."""
+    out_dir = new_run_dir(spark, "profile_files")
+    write_profile_files(plan_turning_rates(spark, base_dir), out_dir)
+    return read_profile_files(spark, out_dir)
+
+
 def intersection_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact silhouette of the volume-band labelling per intersection and day type."""
     return im.silhouette_by_group(_ranked(spark, base_dir))

@@ -131,6 +131,16 @@ FROM ranked r JOIN imputed i USING (crsrd_id, date, hour, minute)
 GROUP BY r.crsrd_id, r.day_type, r.label, i.cctv_id, i.movement
 """
 
+# The numbers of the wide profile files: rates from the second column on, then the total.
+PLAN_PROFILE_FILES = f"""
+WITH rates AS ({PLAN_TURNING_RATES})
+SELECT crsrd_id, day_type, tod, cctv_id || '_' || movement || '_RATE' AS header, rate AS value,
+       CAST(1 + row_number() OVER (PARTITION BY crsrd_id, day_type, tod ORDER BY cctv_id, movement) AS INTEGER) AS position
+FROM rates
+UNION ALL
+SELECT crsrd_id, day_type, tod, 'TOTAL_TRF', any_value(total_trf), CAST(2 + count(*) AS INTEGER) FROM rates GROUP BY ALL
+"""
+
 INTERSECTION_SILHOUETTE = _CAMERA_SLOTS + """
 , vec AS (
   SELECT s.crsrd_id, s.day_type, s.date, s.hour, s.minute, r.label,

@@ -19,6 +19,7 @@ def test_intersection_plans(spark, scratch_dir):
              _p("cctv_master"), "--out", out, "--k", "3"], spark)
     assert glob.glob(f"{out}/plan/crsrd_id=*/part-*.csv")
     assert glob.glob(f"{out}/profile/crsrd_id=*/part-*.csv")
+    assert glob.glob(f"{out}/wide/traffic_characteristics_*.csv")
 
 
 def test_group_plans(spark, scratch_dir):

@@ -23,6 +23,7 @@ CASES = [
     (X.intersection_feature_vectors, Q.INTERSECTION_FEATURE_VECTORS, SLOT),
     (X.modal_plan_vote, Q.MODAL_PLAN_VOTE, ["crsrd_id", "day_type", "hour", "minute"]),
     (X.plan_turning_rates, Q.PLAN_TURNING_RATES, ["crsrd_id", "day_type", "tod", "cctv_id", "movement"]),
+    (X.plan_profile_files, Q.PLAN_PROFILE_FILES, ["crsrd_id", "day_type", "tod", "position"]),
     (X.intersection_silhouette, Q.INTERSECTION_SILHOUETTE, ["crsrd_id", "day_type"]),
     (X.tod_plan_intervals, Q.TOD_PLAN_INTERVALS, ["crsrd_id", "day_type", "start_hhmm"]),
 ]
