@@ -133,6 +133,25 @@ def test_lines_are_linked_by_edit_similarity(spark):
     assert got == want and 0 < len(want) < len(lines)
 
 
+def test_distance_limit_against_the_plain_table():
+    rng = random.Random(8)
+    for n in (0, 1, 9, 70, 300):
+        a = words(n, n + 1)[:n]
+        b = "".join(rng.choice(["", c, c, c, c + "é"]) for c in a)
+        distance = edit_distance(a, b)
+        assert [line_dedup.within_distance(a, b, distance + k) for k in (-1, 0, 1)] == [False, True, True]
+
+
+def test_every_pair_of_a_block_is_compared(spark):
+    """Two lines far apart in each order of their hashes still meet, also if the block is dealt into parts."""
+    texts = [(i, words(i, 20)) for i in range(60)] + [(60, words(7, 20).replace("a", "b", 3))]
+    lines = spark.createDataFrame(texts, "line_hash long, line string")
+    members = lines.selectExpr("7L as key", "61L as lines", "line_hash", "line_hash as component")
+    for part_lines in (8, 4096):
+        found = line_dedup.pairs_apart(members, lines, part_lines=part_lines).collect()
+        assert (7, 60) in found and len(found) == len(set(found)) < 61 * 30
+
+
 def test_similar_lines_share_a_block(spark):
     """Lines of 24 to 400 words with up to four changed words are linked.
 
