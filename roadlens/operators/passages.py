@@ -28,8 +28,12 @@ WINDOW_START, WINDOW_END = 93000, 103000
 
 
 def passage_table(raw: DataFrame) -> DataFrame:
-    """Typed passages with English names; a workbook row loaded twice appears once."""
-    return typed_passages(raw.dropDuplicates(["src_file", "src_row"]))
+    """Typed passages with English names; a workbook row loaded twice appears once.
+
+    Rows are dealt out before copies are dropped. Few rows have copies, so dropping some where the rows are
+    read would only sort whole input files in memory.
+    """
+    return typed_passages(raw.repartition("src_file", "src_row").dropDuplicates(["src_file", "src_row"]))
 
 
 def typed_passages(raw: DataFrame) -> DataFrame:

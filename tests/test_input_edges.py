@@ -12,7 +12,8 @@ import pandas as pd
 from roadlens.operators import direction_profiles as dp
 from roadlens.operators import intersection_models as im
 from roadlens.operators import kernels
-from roadlens.sources import files
+from roadlens.operators import passages as ps
+from roadlens.sources import files, schemas
 
 COUNTS = "reg_dt string, crsrd_id long, dir string, trf long"
 
@@ -87,3 +88,11 @@ def test_workbook_without_places_and_with_date_cells():
     batches = files._parse_workbooks("RSE", 10)([pd.DataFrame({"path": ["file:/a/b.xlsx"], "content": [buffer.getvalue()]})])
     row = next(iter(batches)).iloc[0]
     assert (row.reg_ymdhms, row.obe_id, row.src_file, row.src_row) == ("2025-03-03 09:31:00", "7", "b.xlsx", "2")
+
+
+def test_rows_are_dealt_out_before_copies_are_dropped(spark):
+    """Dropping copies where rows are read would sort whole input files in memory."""
+    raw = spark.createDataFrame([], schemas.RSE_PASSAGES)
+    for found in (ps.passage_table(raw),):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.rindex("Exchange") > plan.rindex("Aggregate") > 0
