@@ -41,6 +41,15 @@ def latest_versions(landed: DataFrame, keys: Sequence[str], values: Sequence[str
     return landed.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}") for c in values])
 
 
+def first_per_key(batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row per key by ``order``.
+
+    Rows are dealt out first: most keys are new, so grouping where rows are read would only sort whole files in memory.
+    """
+    first = F.min(F.struct(*order, *[c for c in batch.columns if c not in (*keys, *order)]))
+    return batch.repartition(*keys).groupBy(*keys).agg(first.alias("r")).select(*keys, "r.*").select(*batch.columns)
+
+
 def land_new_keys(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[str],
                   partition: str, batch_id: int) -> None:
     """Append the batch's first row per key (by ``order``) unless the key was landed before.
@@ -50,9 +59,7 @@ def land_new_keys(batch: DataFrame, path: str, keys: Sequence[str], order: Seque
     the check, so the kept state is bounded by date.
     """
     spark = batch.sparkSession
-    first = F.min(F.struct(*order, *[c for c in batch.columns if c not in (*keys, *order)]))
-    reduced = batch.groupBy(*keys).agg(first.alias("r")).select(*keys, "r.*")
-    reduced = reduced.select(*batch.columns)
+    reduced = first_per_key(batch, keys, order)
     touched = [r[0] for r in reduced.select(partition).distinct().collect()]
     kinds = dict(batch.dtypes)
     seen = (read_landed(spark, path, ", ".join(f"{k} {kinds[k]}" for k in dict.fromkeys([*keys, partition])))

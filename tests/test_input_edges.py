@@ -14,6 +14,7 @@ from roadlens.operators import intersection_models as im
 from roadlens.operators import kernels
 from roadlens.operators import passages as ps
 from roadlens.sources import files, schemas
+from roadlens.streaming import landing
 
 COUNTS = "reg_dt string, crsrd_id long, dir string, trf long"
 
@@ -93,6 +94,7 @@ def test_workbook_without_places_and_with_date_cells():
 def test_rows_are_dealt_out_before_copies_are_dropped(spark):
     """Dropping copies where rows are read would sort whole input files in memory."""
     raw = spark.createDataFrame([], schemas.RSE_PASSAGES)
-    for found in (ps.passage_table(raw),):
+    once = landing.first_per_key(raw, ["src_file", "src_row"], [])
+    for found in (ps.passage_table(raw), once):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert plan.rindex("Exchange") > plan.rindex("Aggregate") > 0
