@@ -42,14 +42,12 @@ def busiest_hours(quarters: DataFrame) -> DataFrame:
     """
     volume = F.aggregate("turns", F.lit(0).cast("long"), lambda total, t: total + t["vehicles"])
     totals = quarters.groupBy("crsrd_id", "date", "quarter").agg(F.sum(volume).alias("volume"))
-    days = totals.groupBy("crsrd_id", "date").agg(
-        F.map_from_entries(F.collect_list(F.struct("quarter", "volume"))).alias("by_quarter"))
-    day = F.transform(F.sequence(F.lit(0), F.lit(QUARTERS - 1)), lambda q: F.coalesce(F.try_element_at("by_quarter", q), F.lit(0)))
-    part = lambda first, i: F.get("day", first + i)
-    hours = F.transform(F.sequence(F.lit(0), F.lit(QUARTERS - HOUR)), lambda first: F.struct(
-        reduce(lambda a, b: a + b, [part(first, i) for i in range(HOUR)]).alias("volume"), (-first).alias("early"),
-        F.greatest(*[part(first, i) for i in range(HOUR)]).alias("peak")))
-    return (days.withColumn("day", day).withColumn("best", F.array_max(hours)).where("best.volume > 0")
+    # each quarter-hour counts towards the hours that hold it
+    firsts = F.sequence(F.greatest(F.col("quarter") - (HOUR - 1), F.lit(0)), F.least("quarter", F.lit(QUARTERS - HOUR)))
+    hours = totals.select("crsrd_id", "date", "volume", F.explode(firsts).alias("first")).groupBy("crsrd_id", "date", "first").agg(
+        F.sum("volume").alias("volume"), F.max("volume").alias("peak"))
+    best = F.max(F.struct("volume", (-F.col("first")).alias("early"), "peak")).alias("best")
+    return (hours.groupBy("crsrd_id", "date").agg(best).where("best.volume > 0")
             .select("crsrd_id", "date", (-F.col("best.early")).alias("first"), F.col("best.volume").alias("hour_volume"),
                     (F.col("best.volume") / (F.col("best.peak") * HOUR)).alias("peak_factor")))
 

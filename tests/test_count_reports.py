@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadlens.operators.camera_volumes import aligned_movements, camera_slot_volumes
 from roadlens.operators.estimates import HIDDEN_SHARE, silent_estimates, weekly_forecast
+from roadlens.operators.turning_counts import busiest_hours
 from roadlens.plans import counts as X
 from roadlens.plans import counts_sql as Q
 from roadlens.plans import group, intersection
@@ -30,6 +31,24 @@ def test_report_matches_sql(spark, dataset, report, sql, keys):
     assert_same(report(spark, base), sql, base, keys)
 
 
+def test_busiest_hours_against_a_plain_search_and_without_work_per_list_item(spark):
+    """Hours at both ends of a day, equal hours, a lone quarter-hour and a day without vehicles."""
+    days = [{0: 5, 1: 1, 95: 6}, {92: 1, 93: 2, 94: 3, 95: 4}, {8: 7, 40: 7}, {50: 3}, {10: 0}, {q: q * 37 % 11 for q in range(96)}]
+    rows = [(day, quarter, n) for day, counts in enumerate(days) for quarter, n in counts.items()]
+    quarters = spark.createDataFrame(rows, "crsrd_id long, quarter int, n long").selectExpr(
+        "crsrd_id", "date'2025-03-03' as date", "quarter", "array(struct('go' as turn, n as vehicles, 0L as heavy)) as turns")
+    found = busiest_hours(quarters)
+    want = {}
+    for day, counts in enumerate(days):
+        hours = [[counts.get(q, 0) for q in range(first, first + 4)] for first in range(93)]
+        best = max(range(93), key=lambda first: (sum(hours[first]), -first))
+        if sum(hours[best]):
+            want[day] = (best, sum(hours[best]), sum(hours[best]) / (4 * max(hours[best])))
+    assert {r.crsrd_id: (r["first"], r.hour_volume, r.peak_factor) for r in found.collect()} == want
+    # functions of list items aren't compiled, and those of a day's 93 hours took most of the report's time
+    assert "array_max" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_estimates_do_not_see_hidden_volumes_and_beat_the_moving_mean(spark):
     log, master = intersection.load_inputs(spark, data_dir("sf0.01"))
     aligned = aligned_movements(camera_slot_volumes(log, master), master)
