@@ -1,8 +1,8 @@
 """Vehicle trips out of roadside-reader sightings, and the flows they add up to.
 
 Sightings are cut into legs per vehicle and day, so a vehicle that is seen very often is
-spread over its days. Legs that go on over midnight are tied together afterwards, on the
-far smaller table of legs.
+spread over its days. Legs that go on over midnight are tied together afterwards. The number
+of tasks follows that of the passages, so a larger table needs more tasks, not more memory in each.
 """
 
 from __future__ import annotations
@@ -13,25 +13,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.operators.passages import KEPT_CODE
-from roadlens.session import materialize
+from roadlens.session import materialize, shuffle_partitions
 
 #: A longer pause between two sightings, in seconds, ends a trip.
 TRIP_GAP = 1800
 #: Published flows have at least so many vehicles.
 LEAST_VEHICLES = 10
+#: Passages whose trips are worked out in one task.
+TASK_PASSAGES = 250_000
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
 def vehicle_sightings(passages: DataFrame, code: int = KEPT_CODE) -> DataFrame:
-    """Distinct (obe_id, reader, seen) from typed passages: both ends of each passage.
+    """(obe_id, reader, seen) from typed passages: both ends of each passage, so most sightings come twice.
 
-    An end without a reader or a valid time is left out. Equal sightings count once, so copies
-    of a passage add nothing.
+    An end without a reader or a valid time is left out.
     """
     ends = F.array(F.struct(F.col("rse_id").alias("reader"), F.col("detected").alias("seen")),
                    F.struct(F.col("before_rse_id").alias("reader"), F.col("before_detected").alias("seen")))
     return (passages.where((F.col("error_cd") == code) & F.col("obe_id").isNotNull())
-            .select("obe_id", F.inline(ends)).where("reader is not null and seen is not null").distinct())
+            .select("obe_id", F.inline(ends)).where("reader is not null and seen is not null"))
 
 
 def _seconds_between(start: str | Column, end: str | Column) -> Column:
@@ -39,23 +40,27 @@ def _seconds_between(start: str | Column, end: str | Column) -> Column:
                             F.col(end) if isinstance(end, str) else end)
 
 
-def vehicle_trips(sightings: DataFrame, gap_s: int = TRIP_GAP) -> DataFrame:
+def vehicle_trips(sightings: DataFrame, gap_s: int = TRIP_GAP, tasks: int | None = None) -> DataFrame:
     """One row per trip: obe_id, started, ended, origin, destination, sightings, readers.
 
     A sighting more than ``gap_s`` seconds after the vehicle's last one begins a new trip; midnight
-    doesn't. Where several readers share a trip's first or last time, the least id counts.
+    doesn't. Where several readers share a trip's first or last time, the least id counts. Equal sightings
+    count once, so copies of a passage add nothing. The work is dealt out to ``tasks`` tasks, by default
+    the session's number of shuffle partitions.
     """
+    tasks = tasks or shuffle_partitions(sightings.sparkSession)
+    # dealt out before repeats are dropped, which would hold all that one task reads in memory
+    once = sightings.withColumn("day", F.to_date("seen")).repartition(tasks, "obe_id", "day").distinct()
     in_day = Window.partitionBy("obe_id", "day").orderBy("seen")
     before = F.lag("seen").over(in_day)
     begins = F.when(before.isNull() | (_seconds_between(before, "seen") > gap_s), F.col("seen"))
-    rows = (sightings.withColumn("day", F.to_date("seen")).withColumn("begins", begins)
-            .withColumn("leg", F.last("begins", ignorenulls=True).over(in_day)))
+    rows = once.withColumn("begins", begins).withColumn("leg", F.last("begins", ignorenulls=True).over(in_day))
     # the last time has the least distance to itself, and of several readers there the least id wins
     back = _seconds_between("seen", F.lit(_EPOCH).cast("timestamp_ntz"))
     legs = rows.groupBy("obe_id", "day", "leg").agg(
         F.max("seen").alias("ended"), F.min(F.struct("seen", "reader"))["reader"].alias("origin"),
         F.min(F.struct(back.alias("back"), "reader"))["reader"].alias("destination"),
-        F.count("*").alias("sightings"), F.collect_set("reader").alias("readers"))
+        F.count("*").alias("sightings"), F.collect_set("reader").alias("readers")).repartition(tasks, "obe_id")
 
     # a leg goes on with the vehicle's leg before it if the pause is short, over any number of midnights
     in_order = Window.partitionBy("obe_id").orderBy("leg")

@@ -16,6 +16,7 @@ from roadlens.operators import congestion as cg
 from roadlens.operators import road_network as rn
 from roadlens.operators import trips as tr
 from roadlens.plans.travel import load_rows, load_sections
+from roadlens.session import tasks_for
 from roadlens.sources.tables import read_table
 
 #: The day on which the signals of the network were retimed.
@@ -24,7 +25,8 @@ RETIMED = dt.date(2025, 3, 17)
 
 def vehicle_trips(spark: SparkSession, base_dir: str, gap_s: int = tr.TRIP_GAP) -> DataFrame:
     """Each vehicle's trips, ended by a pause of more than ``gap_s`` seconds."""
-    return tr.vehicle_trips(tr.vehicle_sightings(load_rows(spark, base_dir)), gap_s)
+    passages = load_rows(spark, base_dir)
+    return tr.vehicle_trips(tr.vehicle_sightings(passages), gap_s, tasks_for(passages, tr.TASK_PASSAGES))
 
 
 def origin_destination_flows(spark: SparkSession, base_dir: str) -> DataFrame:
