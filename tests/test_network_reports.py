@@ -14,6 +14,7 @@ from roadlens.operators import trips as tr
 from roadlens.plans import network as X
 from roadlens.plans import network_sql as Q
 from roadlens.plans.travel import load_rows
+from roadlens.session import tasks_for
 from tests.conftest import data_dir
 from tests.support import assert_same
 
@@ -57,6 +58,16 @@ def test_a_trip_may_last_several_days(spark):
     assert (trip.sightings, trip.readers, trip.destination) == (150, 7, f"R{149 % 7}")
 
 
+def test_larger_tables_are_dealt_out_to_more_tasks(spark):
+    """Repeats are dropped after sightings are dealt out, so a task never holds all that it reads."""
+    rows = [("a", "R1", "2025-03-03 08:00:00"), ("a", "R1", "2025-03-03 08:00:00"), ("a", "R2", "2025-03-03 08:10:00")]
+    trips = tr.vehicle_trips(_sightings(spark, rows), tasks=23)
+    assert [(t.sightings, t.readers) for t in trips.collect()] == [(2, 2)]
+    plan = trips._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(obe_id" in plan and ", 23)" in plan and plan.rindex("Exchange") > plan.rindex("Aggregate")
+    assert tasks_for(spark.range(95), 5) == 19 and tasks_for(spark.range(3), 5) == 8
+
+
 def _fastest(links: dict, start: str) -> dict:
     """(cost, route) to every place by a plain search; of equal costs the least route."""
     best, heap = {}, [(0, (start,))]
