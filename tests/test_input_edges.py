@@ -98,3 +98,26 @@ def test_rows_are_dealt_out_before_copies_are_dropped(spark):
     for found in (ps.passage_table(raw), once):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert plan.rindex("Exchange") > plan.rindex("Aggregate") > 0
+
+
+def test_sheet_rows_in_every_form_that_workbooks_use():
+    """A sheet made up for the test: places, shared strings, runs of text, formulas, blank cells and line breaks between elements."""
+    sheet = """<x:worksheet xmlns:x="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><x:sheetData>
+      <x:row r="3"> <x:c r="B3" t="s"><x:v>1</x:v></x:c> <x:c r="AA3"><x:f>1+1</x:f><x:v>2</x:v></x:c> <x:c s="4"><x:v>1.5</x:v></x:c></x:row>
+      <x:row><x:c t="inlineStr"><x:is><x:r><x:t>a &amp; </x:t></x:r> <x:r><x:t>b</x:t></x:r></x:is></x:c><x:c/><x:c><x:v/></x:c><x:c t="str"><x:v>&lt;c&gt;</x:v></x:c></x:row>
+      <x:row r="9"/></x:sheetData></x:worksheet>"""
+    found = list(files._parsed_rows(io.BytesIO(sheet.encode()), ["no", "yes"], {4}))
+    assert found == [(3, {1: "yes", 26: "2", 27: "1899-12-31 12:00:00"}), (4, {0: "a & b", 2: None, 3: "<c>"}), (9, {})]
+
+
+def test_workbook_rows_are_dealt_out_once(spark):
+    plan = files.workbook_passages(spark.createDataFrame([], schemas.RSE_PASSAGES))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
+def test_whole_counts_with_a_decimal_point_and_odd_cells(spark, scratch_dir):
+    """Cells made up for the test."""
+    cells = ["5.0", "5", "-7.00", "5.", " 6.0 ", "5.5", ".0", "x.0", "5.0.0", ""]
+    spark.createDataFrame([(c,) for c in cells], "trf string").coalesce(1).write.option("header", True).csv(f"{scratch_dir}/counts")
+    found = files.read_csv_table(spark, f"{scratch_dir}/counts", schemas.TRAFFIC_INPUT)
+    assert [r.trf for r in found.collect()] == [5, 5, -7, 5, 6, None, None, None, None, None]
