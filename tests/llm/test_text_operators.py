@@ -177,6 +177,19 @@ def test_similar_lines_share_a_block(spark):
     assert set(component) < {hashes[line] for line in lines}
 
 
+def test_few_blocks_do_for_similar_lines(spark, capsys):
+    """However long a line is, its blocks are few, edited copies share one, and no Python runs on the executors."""
+    texts = [(2 * i + j, f"{words(i, n)} {words(90 + j, 1)} {words(50 + i, n)}") for i, n in enumerate((12, 40, 150, 600)) for j in (0, 1)]
+    lines = spark.createDataFrame(texts, "line_hash long, line string")
+    blocks = {row.line_hash: set(row.blocks) for row in line_dedup.with_blocks(lines).collect()}
+    assert all(0 < len(blocks[i]) <= 5 + len(line) // 200 for i, line in texts)
+    assert all(blocks[i] & blocks[i + 1] for i in range(0, 8, 2)) and not blocks[0] & blocks[2]
+    links = spark.createDataFrame([(0, 1), (0, 2), (6, 7)], "a long, b long")
+    found = line_dedup.similar_links(lines, links)
+    found.explain()
+    assert {tuple(row) for row in found.collect()} == {(0, 1), (6, 7)} and "Pandas" not in capsys.readouterr().out
+
+
 def test_long_lines_with_many_changed_words_are_linked(spark):
     rng, texts = random.Random(5), []
     for n in (200, 400, 1000, 2000):
